@@ -1,0 +1,66 @@
+"""Heavy hitters in one bounded-memory pass (Misra-Gries summaries).
+
+Each partition keeps at most ``k`` counters.  When a new key arrives and all
+counters are taken, every counter is decremented by the smallest count and
+zeros are dropped; a key's summary count then underestimates its true count
+by at most ``n_p / (k + 1)`` for a partition of ``n_p`` rows.  Summaries of
+all partitions are added up (a shuffle of at most ``k`` rows per partition),
+so the total error stays below ``N / (k + 1)`` (Agarwal et al., "Mergeable
+Summaries", PODS 2012).  Per batch the update is vectorized with pandas.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _summaries(col: str, k: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters: dict = {}
+        rows = 0
+        for batch in batches:
+            rows += len(batch)
+            for key, cnt in batch[col].value_counts(dropna=False).items():
+                counters[key] = counters.get(key, 0) + int(cnt)
+            if len(counters) > k:
+                # Subtract the (k+1)-th largest count: at most k counters stay positive.
+                cut = sorted(counters.values(), reverse=True)[k]
+                counters = {key: c - cut for key, c in counters.items() if c > cut}
+        keys = list(counters)
+        yield pd.DataFrame({
+            "key": pd.Series(keys, dtype="Int64"),
+            "count": pd.Series([counters[x] for x in keys], dtype="int64"),
+            "rows": pd.Series([0] * len(keys), dtype="int64"),
+        })
+        yield pd.DataFrame({"key": pd.Series([None], dtype="Int64"), "count": [0], "rows": [rows]})
+
+    return run
+
+
+def heavy_hitters(df: DataFrame, col: str, support: float = 0.01, error: float = 0.001) -> DataFrame:
+    """Keys holding at least ``support`` of the N rows, with estimated counts.
+
+    With ``k = 2 / error`` counters per partition the summed summary count
+    lies in ``[true - error*N/2, true]``; adding ``error*N/4`` centres it, so
+    every estimate is within ``error*N/4`` of the true count.  Keys are kept
+    when the estimate reaches ``(support - error/2) * N``: that keeps every
+    key with at least ``support * N`` rows and drops every key with fewer
+    than ``support * N / 2``.  N comes from the same summaries as a scalar
+    subquery, so the data is read once.
+    """
+    if not 0 < error < support <= 1 or error > support / 2:
+        raise ValueError("need 0 < error <= support / 2 and support <= 1")
+    k = int(2 / error) + 1
+    summaries = df.select(F.col(col).cast("bigint").alias(col)).mapInPandas(
+        _summaries(col, k), "key bigint, count bigint, rows bigint"
+    )
+    totals = summaries.groupBy("key").agg(F.sum("count").alias("count"), F.sum("rows").alias("rows"))
+    n = totals.agg(F.sum("rows")).scalar()
+    est = F.col("count") + n * F.lit(error / 4)
+    return totals.where(F.col("key").isNotNull() & (est >= n * F.lit(support - error / 2))).select(
+        F.col("key").alias(col), F.round(est).cast("bigint").alias("count_est")
+    )
