@@ -30,6 +30,16 @@ FROM m
 _BAND = """CASE WHEN amount IS NULL THEN NULL WHEN amount < 50000 THEN '< 50k'
   WHEN amount < 100000 THEN '50k - 100k' WHEN amount < 150000 THEN '100k - 150k' ELSE '150k+' END"""
 
+STREAM_BAND_COUNTS_HOURLY_SQL = f"""
+WITH users_raw AS (SELECT DISTINCT change_id AS id, salary, changed_at FROM user_changes WHERE op IN ('I', 'U')),
+p AS ({PARSE_SALARY_SQL})
+SELECT date_trunc('hour', u.changed_at) AS window_start,
+       date_trunc('hour', u.changed_at) + INTERVAL 1 HOUR AS window_end,
+       {_BAND} AS salary_status, count(*) AS changes
+FROM users_raw u JOIN p USING (id)
+GROUP BY ALL
+"""
+
 SALARY_BANDS_SQL = f"SELECT id, {_BAND} AS salary_status FROM ({PARSE_SALARY_SQL}) p"
 
 SALARY_BAND_COUNTS_SQL = f"""
