@@ -90,3 +90,84 @@ def file_ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("keyless").cast("bigint").alias("keyless_records"),
         F.sum("length").cast("bigint").alias("bytes"),
     )
+
+
+def mask_files_job(spark: SparkSession, folder: str, out: str) -> dict[str, DataFrame]:
+    """Mask every landed file into one masked JSON array per file under ``out``.
+
+    Files already written under ``out`` are skipped, so a restart continues
+    where the last committed run stopped.  Unreadable files go to
+    ``out/_rejects`` with a reason and objects without an integer id to
+    ``out/_quarantine``; neither is masked.  Returns the masked records read
+    back from the written files, the rejects and the quarantine.
+    """
+    from veilframe.operators.mapping import mask_frame
+    from veilframe.plans.context import masking_context
+    from veilframe.sources import exports
+
+    ctx = masking_context(spark, folder, "user_files")
+    files = landed_files(spark, folder)
+    done = _written_sources(spark, out)
+    if done is not None:
+        files = files.join(done, files["path"] == done["source"], "left_anti")
+    decoded = decode_files(files)
+    decoded.where(~F.col("readable")).select("path", unreadable_reason().alias("reason")).write.mode("append").parquet(
+        f"{out}/_rejects"
+    )
+    records = file_records(decoded)
+    records.where(F.col("id").isNull()).select("path", "position", F.lit("no integer id").alias("reason")).write.mode(
+        "append"
+    ).parquet(f"{out}/_quarantine")
+    masked = mask_frame(records.where(F.col("id").isNotNull()), ctx.rules, ctx.vocab, keep_source=True)
+    columns = ["id", "full_name", "email", "salary", "salary_status"]
+    exports.write_json_arrays_append(masked.withColumnRenamed("path", "source"), "source", "position", columns, out)
+    types = {"id": "bigint", "full_name": "string", "email": "string", "salary": "string", "salary_status": "string"}
+    back = exports.read_json_arrays(spark, out, "source", types).withColumnRenamed("source", "path")
+    return {
+        "masked": back,
+        "rejects": spark.read.parquet(f"{out}/_rejects"),
+        "quarantine": spark.read.parquet(f"{out}/_quarantine"),
+    }
+
+
+def _written_sources(spark: SparkSession, out: str):
+    try:
+        return spark.read.text(out, wholetext=True).select("source").distinct()
+    except Exception:
+        return None
+
+
+def mask_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Masked records of every landed JSON file, written as one JSON array per file and read back."""
+    from veilframe.session import work_folder
+
+    out = work_folder(spark, "masked_files")
+    first = mask_files_job(spark, folder, out)["masked"]
+    mask_files_job(spark, folder, out)  # a restart finds every file written and adds nothing
+    return first.select("path", "position", "id", "full_name", "email", "salary", "salary_status")
+
+
+def ingest_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed rows of every readable workbook's first sheet."""
+    from veilframe.sources.workbooks import read_workbooks, workbook_records
+
+    return workbook_records(read_workbooks(read_table(spark, folder, "workbook_files")))
+
+
+def unreadable_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed workbooks that could not be read, with the reason."""
+    from veilframe.sources.workbooks import read_workbooks
+    from veilframe.sources.workbooks import unreadable_workbooks as unreadable
+
+    return unreadable(read_workbooks(read_table(spark, folder, "workbook_files")))
+
+
+def mask_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Workbook user rows masked by the workbook rules; rows without id are quarantined."""
+    from veilframe.operators.mapping import mask_frame
+    from veilframe.plans.context import masking_context
+
+    ctx = masking_context(spark, folder, "workbook_files")
+    rows = ingest_workbooks(spark, folder).where(F.col("id").isNotNull())
+    masked = mask_frame(rows, ctx.rules, ctx.vocab, keep_source=True)
+    return masked.select("path", "row_number", "id", "full_name", "email", "salary", "salary_status")

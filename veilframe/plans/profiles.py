@@ -124,3 +124,25 @@ def validate_mask_rules(spark: SparkSession, folder: str) -> DataFrame:
 def unmasked_columns_report(spark: SparkSession, folder: str) -> DataFrame:
     """Columns of each ruled dataset that no enabled rule masks."""
     return unmasked_columns(read_table(spark, folder, "mask_rules"), spark)
+
+
+def pii_column_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Which users_raw columns look personal: a value classifier and its held-out accuracy.
+
+    Trained on the values of users_raw labeled by column; the enabled
+    users_raw rules with known methods mark the personal columns and the
+    method that masks them.
+    """
+    from veilframe.operators.classifier import column_report, train, value_rows
+    from veilframe.operators.rules import KNOWN_METHODS
+    from veilframe.plans.context import masking_context
+
+    ctx = masking_context(spark, folder)
+    columns = ["full_name", "email", "salary", "street_address", "iban", "country"]
+    personal = {c: None for c in columns}
+    for r in ctx.rules:
+        if r.method in KNOWN_METHODS and r.source in personal:
+            personal[r.source] = r.method
+    values = value_rows(users(spark, folder), "id", columns)
+    _, held_out = train(values, ctx.seed)
+    return column_report(held_out, personal)
