@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from veilframe.functions.iban import normalize_iban
 from veilframe.functions.text import normalize_email
+from veilframe.operators.parallel import spread
 from veilframe.session import checkpoint_folder
 
 PLACEHOLDER_EMAIL = "noreply@placeholder.test"
@@ -25,8 +26,11 @@ MAX_ROUNDS = 64
 
 def attribute_keys(rows: DataFrame, id_col: str) -> DataFrame:
     """(id, key) for each linking attribute of a row: normalized e-mail or IBAN."""
-    email = normalize_email(F.col("email"))
-    iban = normalize_iban(F.col("iban"))
+    norm = spread(rows).select(
+        F.col(id_col).alias(id_col), normalize_email(F.col("email")).alias("email"), normalize_iban(F.col("iban")).alias("iban")
+    )
+    rows = norm
+    email, iban = F.col("email"), F.col("iban")
     keys = F.array(
         F.when(email.isNotNull() & (email != "") & (email != PLACEHOLDER_EMAIL), F.concat(F.lit("e:"), email)),
         F.when(iban.isNotNull() & (iban != ""), F.concat(F.lit("i:"), iban)),
@@ -44,10 +48,14 @@ def star_edges(keys: DataFrame) -> DataFrame:
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(id, label) with label = the smallest id of the node's component."""
+    """(id, label) with label = the smallest id of the node's component.
+
+    Only nodes with an edge take part in the rounds; every other node is its
+    own component and is labeled by a final outer join.
+    """
     checkpoint_folder(nodes.sparkSession)
     edges = edges.checkpoint()
-    labels = nodes.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
+    labels = edges.select(F.col("src").alias("id")).distinct().withColumn("label", F.col("id")).checkpoint()
     for _ in range(max_rounds):
         nbr = edges.join(labels.withColumnRenamed("id", "dst"), on="dst").groupBy("src").agg(
             F.min("label").alias("nbr")
@@ -56,13 +64,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
             "id", F.least("label", F.coalesce("nbr", "label")).alias("label")
         )
         hop = step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.id"), "left").select(
-            F.col("a.id").alias("id"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label")
+            F.col("a.id").alias("id"),
+            F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
         )
         hop = hop.checkpoint()
         changed = hop.alias("n").join(labels.alias("o"), on="id").where(F.col("n.label") != F.col("o.label")).limit(1).count()
         labels = hop
         if changed == 0:
-            return labels
+            all_nodes = nodes.select("id").distinct()
+            return all_nodes.join(labels, on="id", how="left").select(
+                "id", F.coalesce(F.col("label"), F.col("id")).alias("label")
+            )
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 

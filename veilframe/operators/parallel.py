@@ -1,0 +1,23 @@
+"""Spreading CPU-bound projections over all task slots.
+
+Masking hashes each row a dozen times, so it is bound by CPU, not I/O.  A
+scan yields one task per file split; a table stored as one small file with
+a single row group gives a single task and leaves the other slots idle.
+Only in that case the rows are spread round-robin over the default
+parallelism first.  Large inputs already split into at least that many
+tasks and are left as they are, without a shuffle.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` repartitioned round-robin when it has fewer partitions than task slots."""
+    if df.isStreaming:
+        return df
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df

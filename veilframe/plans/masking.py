@@ -23,6 +23,7 @@ from veilframe.operators.fakes import (
     pseudo_id,
 )
 from veilframe.operators.mapping import default_rules, mask_frame
+from veilframe.operators.parallel import spread
 from veilframe.operators.vocab import FakeVocabulary, with_picks
 from veilframe.plans.context import masking_context
 from veilframe.sources.tables import read_table
@@ -166,7 +167,7 @@ def mask_event_users(spark: SparkSession, folder: str, seed: str = SHARED_SEED)
 
 def fold_documents_ascii(spark: SparkSession, folder: str) -> DataFrame:
     """doc_id, text_ascii, changed: whole document texts folded to ASCII."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    docs = spread(read_table(spark, folder, "documents").select("doc_id", "text"))
     folded = fold_ascii(F.col("text"))
     return docs.select("doc_id", folded.alias("text_ascii"), (folded != F.col("text")).alias("changed"))
 

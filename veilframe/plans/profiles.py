@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from veilframe.functions.iban import iban_is_valid, normalize_iban
 from veilframe.functions.salary import parse_amount, salary_band
 from veilframe.functions.text import normalize_email, trim_space
+from veilframe.operators.parallel import spread
 from veilframe.operators.rules import rule_problems, unmasked_columns
 from veilframe.sources.tables import MASKING_TABLES, read_table
 
@@ -67,7 +68,7 @@ def approx_distinct_emails(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_emails(spark: SparkSession, folder: str) -> DataFrame:
     """Normalized addresses (trimmed, lower-cased, NFC) held by several rows."""
-    u = users(spark, folder).select("id", normalize_email(F.col("email")).alias("email_norm"))
+    u = spread(users(spark, folder)).select("id", normalize_email(F.col("email")).alias("email_norm"))
     u = u.where(F.col("email_norm").isNotNull() & (F.col("email_norm") != ""))
     return (
         u.groupBy("email_norm")

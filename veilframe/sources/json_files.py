@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from veilframe.operators.parallel import spread
+
 UTF8_BOM_HEX = "EFBBBF"
 # Bytes Windows-1252 leaves undefined.
 CP1252_UNDEFINED = (0x81, 0x8D, 0x8F, 0x90, 0x9D)
@@ -69,7 +71,7 @@ def _is_object(x: Column) -> Column:
 def decode_files(files: DataFrame) -> DataFrame:
     """Adds encoding, text, records (array<variant>, null if unreadable), readable, objects."""
     enc = encoding_of(F.col("content"))
-    out = files.withColumn("encoding", enc).withColumn("text", decoded_text(F.col("content"), F.col("encoding")))
+    out = spread(files).withColumn("encoding", enc).withColumn("text", decoded_text(F.col("content"), F.col("encoding")))
     arr = F.try_variant_get(F.try_parse_json(F.col("text")), "$", "array<variant>")
     out = out.withColumn("records", arr)
     readable = F.col("records").isNotNull() & F.forall(F.col("records"), _is_object)
