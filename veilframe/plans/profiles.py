@@ -147,3 +147,18 @@ def pii_column_classifier(spark: SparkSession, folder: str) -> DataFrame:
     values = value_rows(users(spark, folder), "id", columns)
     _, held_out = train(values, ctx.seed)
     return column_report(held_out, personal)
+
+
+def quasi_identifier_risk(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Masked users per (country, salary band, creation year); groups below k are at risk.
+
+    These three columns survive masking unchanged or banded, so a group of
+    fewer than k users can still single a person out.
+    """
+    u = users(spark, folder)
+    groups = u.groupBy(
+        norm_country(F.col("country")).alias("country"),
+        salary_band(parse_amount(F.col("salary"))).alias("salary_status"),
+        F.year("created_at").alias("created_year"),
+    ).agg(F.count(F.lit(1)).alias("users"))
+    return groups.withColumn("at_risk", F.col("users") < F.lit(k))
