@@ -13,6 +13,7 @@ sort-merge join from the table's statistics.
 from __future__ import annotations
 
 import hashlib
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -107,7 +108,9 @@ class FakeVocabulary:
         if key not in self._literals:
             self.size(locale, kind)
             values = [w[1] if ascii else w[0] for w in self._words[(locale, kind)]]
-            self._literals[key] = F.lit(values)
+            # One string literal that constant folding turns into one array
+            # literal: the analyzer sees two nodes instead of one per word.
+            self._literals[key] = F.from_json(F.lit(json.dumps(values, ensure_ascii=False)), "array<string>")
         return self._literals[key]
 
 
