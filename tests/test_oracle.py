@@ -31,6 +31,15 @@ CASES = {
     "mask_customer_view": (masking.mask_customer_view, oracle_sql.MASK_CUSTOMER_VIEW_SQL),
     "mask_event_users": (masking.mask_event_users, oracle_sql.MASK_EVENT_USERS_SQL),
     "fake_name_collisions": (masking.fake_name_collisions, oracle_sql.FAKE_NAME_COLLISIONS_SQL),
+    "mask_addresses": (masking.mask_addresses, oracle_sql.MASK_ADDRESSES_SQL),
+    "mask_names_by_country": (masking.mask_names_by_country, oracle_sql.MASK_NAMES_BY_COUNTRY_SQL),
+    "pseudonymize_order_customers": (masking.pseudonymize_order_customers, oracle_sql.PSEUDONYMIZE_ORDER_CUSTOMERS_SQL),
+    "duplicate_emails": (profiles.duplicate_emails, oracle_sql.DUPLICATE_EMAILS_SQL),
+    "generate_synthetic_users": (masking.generate_synthetic_users, oracle_sql.GENERATE_SYNTHETIC_USERS_SQL),
+    "mask_keep_source": (masking.mask_keep_source, oracle_sql.MASK_KEEP_SOURCE_SQL),
+    "sample_masked_users": (masking.sample_masked_users, oracle_sql.SAMPLE_MASKED_USERS_SQL),
+    "masked_leak_check": (masking.masked_leak_check, oracle_sql.MASKED_LEAK_CHECK_SQL),
+    "stream_band_counts_hourly": (None, oracle_sql.STREAM_BAND_COUNTS_HOURLY_SQL),
 }
 
 
@@ -61,4 +70,8 @@ def folder_and_duck(request):
 def test_query_equals_reference_sql(spark, folder_and_duck, name):
     folder, con = folder_and_duck
     fn, sql = CASES[name]
+    if fn is None:
+        from veilframe.plans import streams
+
+        fn = streams.stream_band_counts_hourly
     assert _rows(fn(spark, folder).collect()) == _rows(con.execute(sql).fetchall())

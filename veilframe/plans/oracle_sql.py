@@ -159,13 +159,17 @@ def _pick(alias: str, kind: str, tag: str, key: str, seed: str, locale: str = "'
     )
 
 
-def fake_name_sql(key: str, seed: str = _SEED, ascii: bool = True) -> str:
-    f = _pick("vf", "first_name", "first", key, seed, ascii=ascii)
-    last = _pick("vl", "last_name", "last", key, seed, ascii=ascii)
-    last2 = _pick("vm", "last_name", "last2", key, seed, ascii=ascii)
-    t = _pick("vt", "title", "title", key, seed, ascii=ascii)
-    d = _pick("vd", "degree", "degree", key, seed, ascii=ascii)
-    shape = f"({_h('shape', key, seed)} % 8)"
+MASK_TAGS = {"shape": "shape", "first": "first", "last": "last", "last2": "last2", "title": "title", "degree": "degree"}
+GENERATE_TAGS = {k: "gen_" + v for k, v in MASK_TAGS.items()}
+
+
+def fake_name_sql(key: str, seed: str = _SEED, ascii: bool = True, locale: str = "'de_DE'", tags=MASK_TAGS) -> str:
+    f = _pick("vf", "first_name", tags["first"], key, seed, locale, ascii)
+    last = _pick("vl", "last_name", tags["last"], key, seed, locale, ascii)
+    last2 = _pick("vm", "last_name", tags["last2"], key, seed, locale, ascii)
+    t = _pick("vt", "title", tags["title"], key, seed, locale, ascii)
+    d = _pick("vd", "degree", tags["degree"], key, seed, locale, ascii)
+    shape = f"({_h(tags['shape'], key, seed)} % 8)"
     return (
         f"CASE WHEN {shape} <= 3 THEN {f} || ' ' || {last} "
         f"WHEN {shape} = 4 THEN {f} || ' ' || {last} || '-' || {last2} "
@@ -175,6 +179,17 @@ def fake_name_sql(key: str, seed: str = _SEED, ascii: bool = True) -> str:
     )
 
 
+def fake_address_sql(key: str, seed: str = _SEED, ascii: bool = True, locale: str = "'de_DE'") -> str:
+    street = _pick("vs", "street", "street", key, seed, locale, ascii)
+    city = _pick("vc", "city", "city", key, seed, locale, ascii)
+    house = f"CAST(1 + {_h('house', key, seed)} % 200 AS VARCHAR)"
+    post = f"lpad(CAST({_h('postcode', key, seed)} % 100000 AS VARCHAR), 5, '0')"
+    if locale == "'en_US'":
+        region = _pick("vr", "region", "region", key, seed, locale, ascii)
+        return f"{house} || ' ' || {street} || ', ' || {city} || ', ' || {region} || ' ' || {post}"
+    return f"{street} || ' ' || {house} || ', ' || {post} || ' ' || {city}"
+
+
 def _email(name_sql: str) -> str:
     return f"replace(lower({name_sql}), ' ', '.') || '@example.com'"
 
@@ -203,3 +218,73 @@ FAKE_NAME_COLLISIONS_SQL = f"""
 SELECT full_name, count(DISTINCT id) AS ids, min(id) AS min_id FROM ({MASK_NAMES_SQL})
 WHERE full_name IS NOT NULL GROUP BY full_name HAVING count(DISTINCT id) > 1
 """
+
+
+def _iban_sql(key: str, seed: str = _SEED) -> str:
+    a = f"({_h('iban', key, seed)} % 1000000000000000000)"
+    digits = f"lpad(CAST({a} AS VARCHAR), 18, '0')"
+    return f"'DE' || lpad(CAST(98 - (CAST({digits} || '131400' AS HUGEINT) % 97) AS VARCHAR), 2, '0') || {digits}"
+
+
+MASK_ADDRESSES_SQL = f"""
+SELECT id, CASE WHEN street_address IS NULL THEN NULL ELSE {fake_address_sql('id')} END AS street_address FROM users_raw
+"""
+
+_COUNTRY_US = "upper(regexp_replace(country, '^\\s+|\\s+$', '', 'g')) = 'US'"
+
+MASK_NAMES_BY_COUNTRY_SQL = f"""
+SELECT id, CASE WHEN {_COUNTRY_US} THEN 'en_US' ELSE 'de_DE' END AS locale,
+       CASE WHEN full_name IS NULL THEN NULL WHEN {_COUNTRY_US} THEN {fake_name_sql('id', locale="'en_US'")}
+            ELSE {fake_name_sql('id')} END AS full_name
+FROM users_raw
+"""
+
+_PRICE_BAND = _BAND.replace("amount", "o_totalprice")
+
+PSEUDONYMIZE_ORDER_CUSTOMERS_SQL = f"""
+SELECT o_orderkey, o_custkey, {fake_name_sql('o_custkey', "'42'")} AS customer_name, o_totalprice,
+       {_PRICE_BAND} AS price_band
+FROM orders
+"""
+
+DUPLICATE_EMAILS_SQL = """
+SELECT email_norm, count(*) AS users, min(id) AS min_id, max(id) AS max_id
+FROM (SELECT id, nfc_normalize(lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g'))) AS email_norm FROM users_raw)
+WHERE email_norm IS NOT NULL AND email_norm <> ''
+GROUP BY email_norm HAVING count(*) > 1
+"""
+
+GENERATE_SYNTHETIC_USERS_SQL = f"""
+WITH g AS (SELECT range AS id FROM range(1, (SELECT count(*) FROM users_raw) + 1)),
+n AS (SELECT id, {fake_name_sql('id', ascii=False, tags=GENERATE_TAGS)} AS full_name FROM g)
+SELECT id, full_name, replace(lower(full_name), ' ', '.') || '@example.com' AS email,
+       CAST(30 + {_h('gen_salary')} % 171 AS VARCHAR) || 'k' AS salary
+FROM n
+"""
+
+MASK_KEEP_SOURCE_SQL = f"""
+WITH p AS ({PARSE_SALARY_SQL})
+SELECT u.id,
+       CASE WHEN u.full_name IS NULL THEN NULL ELSE {fake_name_sql('u.id')} END AS full_name,
+       CASE WHEN u.email IS NULL THEN NULL ELSE {_email(fake_name_sql('u.id'))} END AS email,
+       u.salary,
+       CASE WHEN u.street_address IS NULL THEN NULL ELSE {fake_address_sql('u.id')} END AS street_address,
+       CASE WHEN u.iban IS NULL THEN NULL ELSE {_iban_sql('u.id')} END AS iban,
+       u.country, u.created_at, {_BAND.replace("amount", "p.amount")} AS salary_status
+FROM users_raw u JOIN p ON p.id = u.id
+"""
+
+SAMPLE_MASKED_USERS_SQL = f"""
+SELECT id, full_name, email, salary_status, street_address, iban, country, created_at
+FROM ({MASK_KEEP_SOURCE_SQL}) m
+WHERE {_h('sample')} % 10000 < 100
+"""
+
+MASKED_LEAK_CHECK_SQL = f"""
+WITH m AS ({MASK_KEEP_SOURCE_SQL})
+SELECT u.id, c.column_name
+FROM users_raw u JOIN m ON m.id = u.id,
+     (VALUES ('full_name'), ('email'), ('street_address'), ('iban')) c(column_name)
+WHERE CASE c.column_name WHEN 'full_name' THEN u.full_name = m.full_name WHEN 'email' THEN u.email = m.email
+        WHEN 'street_address' THEN u.street_address = m.street_address ELSE u.iban = m.iban END
+"""
