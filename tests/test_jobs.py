@@ -34,10 +34,14 @@ def test_upsert_equals_masked_current_users(spark, folder):
 def test_merge_paths_agree_and_reapply_is_a_no_op(spark, folder, scratch):
     target = os.path.join(scratch, "state")
     changes = read_table(spark, folder, "user_changes")
-    jobs.upsert_masked_job(spark, folder, target, changes)
+    assert jobs.upsert_masked_job(spark, folder, target, changes) == changes.count()
     once = _rows(published.read_published(spark, target))
-    jobs.upsert_masked_job(spark, folder, target, changes)
+    assert jobs.upsert_masked_job(spark, folder, target, changes) == 0
     assert _rows(published.read_published(spark, target)) == once
+    # Re-applying the same changes without the progress mark changes nothing either.
+    state = published.read_published(spark, target)
+    again = jobs.merge_state(state, jobs.masked_change_state(spark, folder, changes))
+    assert _rows(again) == _rows(state)
     state = published.read_published(spark, target)
     upd = jobs.masked_change_state(spark, folder, changes)
     assert _rows(jobs.merge_state(state, upd, 0)) == _rows(jobs.merge_state(state, upd))

@@ -114,3 +114,32 @@ def append(df: DataFrame, target: str, batch_id: str, batch_size: int | None = N
     version, rows = _write_version(df, target, batch_size)
     _commit(spark, target, version, "append", rows, batch_id)
     return rows
+
+
+PROGRESS_SCHEMA = "name string, value timestamp_ntz, recorded_at timestamp_ntz"
+# Microseconds are kept; the JSON default would cut them to milliseconds.
+_MICROS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
+def _progress_path(target: str) -> str:
+    return f"{target.rstrip('/')}/_progress"
+
+
+def read_progress(spark: SparkSession, target: str, name: str):
+    """The latest value recorded under ``name`` for the table, or None."""
+    try:
+        df = spark.read.schema(PROGRESS_SCHEMA).options(**_MICROS).json(_progress_path(target))
+    except AnalysisException:
+        return None
+    row = df.where(F.col("name") == name).agg(F.max("value").alias("v")).collect()[0]
+    return row["v"]
+
+
+def record_progress(spark: SparkSession, target: str, name: str, value) -> None:
+    """Append a progress mark (for example the last change applied) to the table's log."""
+    from datetime import datetime, timezone
+
+    now = datetime.now(timezone.utc).replace(tzinfo=None)
+    spark.createDataFrame([(name, value, now)], PROGRESS_SCHEMA).coalesce(1).write.mode("append").options(
+        **_MICROS
+    ).json(_progress_path(target))
