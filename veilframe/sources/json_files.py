@@ -103,8 +103,14 @@ def record_text(x: Column, key: str) -> Column:
 
 
 def file_records(decoded: DataFrame, keys=("full_name", "email", "salary")) -> DataFrame:
-    """One row per object of a readable file: path, position (1-based), id, text keys."""
-    exploded = decoded.where(F.col("readable")).select("path", F.posexplode("records").alias("pos", "x"))
+    """One row per object of a readable file: path, position (1-based), id, text keys.
+
+    The outer explode keeps the optimizer from inferring a filter on
+    ``records`` that it would push below the spread, which would parse every
+    file twice and the first time in the scan task; empty and unreadable
+    files are dropped on the generated position instead.
+    """
+    exploded = decoded.select("path", F.posexplode_outer("records").alias("pos", "x")).where(F.col("pos").isNotNull())
     return exploded.select(
         "path",
         (F.col("pos") + 1).cast("int").alias("position"),
