@@ -16,11 +16,13 @@ def _plan(df) -> str:
 def test_masking_projection_has_no_shuffle_and_no_python(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     users = read_table(spark, folder, "users_raw").repartition(spark.sparkContext.defaultParallelism)
-    plan = _plan(mask_frame(users, load_rules(read_table(spark, folder, "mask_rules"), "users_raw"),
-                            FakeVocabulary(read_table(spark, folder, "fake_vocab"))))
+    masked = mask_frame(users, load_rules(read_table(spark, folder, "mask_rules"), "users_raw"),
+                        FakeVocabulary(read_table(spark, folder, "fake_vocab")))
+    masked.collect()
+    plan = _plan(masked)
     assert plan.count("Exchange") == 1  # only the repartition made above
     assert "Python" not in plan and "Join" not in plan
-    assert "WholeStageCodegen" in plan or "*(" in plan
+    assert "isFinalPlan=true" in plan and "*(" in plan  # whole-stage code generation
 
 
 def test_per_user_counts_aggregate_before_the_shuffle(spark):
