@@ -19,7 +19,7 @@ def test_masking_projection_has_no_shuffle_and_no_python(spark):
     masked = mask_frame(users, load_rules(read_table(spark, folder, "mask_rules"), "users_raw"),
                         FakeVocabulary(read_table(spark, folder, "fake_vocab")))
     masked.collect()
-    plan = _plan(masked)
+    plan = _plan(masked).split("== Initial Plan ==")[0]
     assert plan.count("Exchange") == 1  # only the repartition made above
     assert "Python" not in plan and "Join" not in plan
     assert "isFinalPlan=true" in plan and "*(" in plan  # whole-stage code generation
