@@ -91,3 +91,21 @@ def test_generate_mask_export(spark, folder, scratch):
     assert len({r.created_at for r in rows}) == 1
     with pytest.raises(ValueError):
         jobs.generate_mask_export_job(spark, folder, "a", "b", "c", n=1, batch_size=0)
+
+
+def test_mask_files_commits_runs_and_restarts(spark, folder, scratch):
+    from veilframe.plans import files
+
+    out = os.path.join(scratch, "masked_files")
+    first = files.mask_files_job(spark, folder, out)
+    masked = _rows(first["masked"])
+    records = files.ingest_user_files(spark, folder)
+    assert len(masked) == records.where(F.col("id").isNotNull()).count()
+    assert first["quarantine"].count() == records.where(F.col("id").isNull()).count()
+    again = files.mask_files_job(spark, folder, out)
+    assert _rows(again["masked"]) == masked
+    # A run that died before its commit leaves files that are never read.
+    os.makedirs(os.path.join(out, "files", "run=orphan", "source=x"))
+    with open(os.path.join(out, "files", "run=orphan", "source=x", "part-0.txt"), "w") as fh:
+        fh.write('[{"id": 1}]')
+    assert _rows(files.committed_mask_files(spark, out)["masked"]) == masked

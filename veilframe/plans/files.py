@@ -92,49 +92,83 @@ def file_ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+MANIFEST_SCHEMA = "path string, run string"
+
+
+def _manifest(spark: SparkSession, out: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(MANIFEST_SCHEMA).json(f"{out}/_manifest")
+    except Exception:
+        return None
+
+
 def mask_files_job(spark: SparkSession, folder: str, out: str) -> dict[str, DataFrame]:
     """Mask every landed file into one masked JSON array per file under ``out``.
 
-    Files already written under ``out`` are skipped, so a restart continues
-    where the last committed run stopped.  Unreadable files go to
-    ``out/_rejects`` with a reason and objects without an integer id to
-    ``out/_quarantine``; neither is masked.  Returns the masked records read
-    back from the written files, the rejects and the quarantine.
+    Each run writes into its own folder ``out/files/run=<id>`` (masked arrays,
+    one file per input file), ``out/rejects/run=<id>`` (unreadable files with
+    the reason) and ``out/quarantine/run=<id>`` (objects without an integer
+    id), and then commits by appending the paths it processed to
+    ``out/_manifest``.  A restart skips the files of committed runs; a run
+    that died before its commit is ignored and its files are processed
+    again.  Returns the masked records of all committed runs read back from
+    the written files, the rejects and the quarantine.
     """
+    import uuid
+
     from veilframe.operators.mapping import mask_frame
     from veilframe.plans.context import masking_context
     from veilframe.sources import exports
 
     ctx = masking_context(spark, folder, "user_files")
     files = landed_files(spark, folder)
-    done = _written_sources(spark, out)
+    done = _manifest(spark, out)
     if done is not None:
-        files = files.join(done, files["path"] == done["source"], "left_anti")
+        files = files.join(done.select("path"), on="path", how="left_anti")
+    run = uuid.uuid4().hex[:12]
     decoded = decode_files(files)
-    decoded.where(~F.col("readable")).select("path", unreadable_reason().alias("reason")).write.mode("append").parquet(
-        f"{out}/_rejects"
+    decoded.where(~F.col("readable")).select("path", unreadable_reason().alias("reason")).write.parquet(
+        f"{out}/rejects/run={run}"
     )
     records = file_records(decoded)
-    records.where(F.col("id").isNull()).select("path", "position", F.lit("no integer id").alias("reason")).write.mode(
-        "append"
-    ).parquet(f"{out}/_quarantine")
+    records.where(F.col("id").isNull()).select("path", "position", F.lit("no integer id").alias("reason")).write.parquet(
+        f"{out}/quarantine/run={run}"
+    )
     masked = mask_frame(records.where(F.col("id").isNotNull()), ctx.rules, ctx.vocab, keep_source=True)
     columns = ["id", "full_name", "email", "salary", "salary_status"]
-    exports.write_json_arrays_append(masked.withColumnRenamed("path", "source"), "source", "position", columns, out)
+    exports.write_json_arrays(masked.withColumnRenamed("path", "source"), "source", "position", columns,
+                              f"{out}/files/run={run}")
+    files.select("path", F.lit(run).alias("run")).write.mode("append").json(f"{out}/_manifest")
+    return committed_mask_files(spark, out)
+
+
+def committed_mask_files(spark: SparkSession, out: str) -> dict[str, DataFrame]:
+    """Masked records, rejects and quarantine of the committed runs under ``out``."""
+    from veilframe.sources import exports
+
+    runs = sorted({r["run"] for r in _manifest(spark, out).select("run").distinct().collect()})
     types = {"id": "bigint", "full_name": "string", "email": "string", "salary": "string", "salary_status": "string"}
-    back = exports.read_json_arrays(spark, out, "source", types).withColumnRenamed("source", "path")
+    masked_paths = [f"{out}/files/run={r}" for r in runs if _has_files(spark, f"{out}/files/run={r}")]
+    if masked_paths:
+        back = exports.read_json_arrays(spark, masked_paths, "source", types).withColumnRenamed("source", "path")
+    else:
+        back = spark.createDataFrame([], "path string, position int, " + ", ".join(f"{k} {v}" for k, v in types.items()))
     return {
         "masked": back,
-        "rejects": spark.read.parquet(f"{out}/_rejects"),
-        "quarantine": spark.read.parquet(f"{out}/_quarantine"),
+        "rejects": spark.read.schema("path string, reason string").parquet(*[f"{out}/rejects/run={r}" for r in runs]),
+        "quarantine": spark.read.schema("path string, position int, reason string").parquet(
+            *[f"{out}/quarantine/run={r}" for r in runs]
+        ),
     }
 
 
-def _written_sources(spark: SparkSession, out: str):
+def _has_files(spark: SparkSession, path: str) -> bool:
+    """True when a run wrote at least one masked file (a run may find nothing new)."""
     try:
-        return spark.read.text(out, wholetext=True).select("source").distinct()
+        spark.read.text(path).limit(1).collect()
+        return True
     except Exception:
-        return None
+        return False
 
 
 def mask_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,9 +176,9 @@ def mask_files(spark: SparkSession, folder: str) -> DataFrame:
     from veilframe.session import work_folder
 
     out = work_folder(spark, "masked_files")
-    first = mask_files_job(spark, folder, out)["masked"]
-    mask_files_job(spark, folder, out)  # a restart finds every file written and adds nothing
-    return first.select("path", "position", "id", "full_name", "email", "salary", "salary_status")
+    mask_files_job(spark, folder, out)
+    again = mask_files_job(spark, folder, out)  # a restart finds every file committed and adds nothing
+    return again["masked"].select("path", "position", "id", "full_name", "email", "salary", "salary_status")
 
 
 def ingest_workbooks(spark: SparkSession, folder: str) -> DataFrame:
