@@ -196,12 +196,39 @@ def unreadable_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     return unreadable(read_workbooks(read_table(spark, folder, "workbook_files")))
 
 
-def mask_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """Workbook user rows masked by the workbook rules; rows without id are quarantined."""
+def mask_workbooks_job(spark: SparkSession, folder: str, out: str) -> dict[str, DataFrame]:
+    """Mask workbook rows into the published table ``out/masked``.
+
+    Unreadable workbooks go to ``out/rejects`` with the reason and rows
+    without an id to ``out/quarantine``; the workbooks are decoded once and
+    the decoded cells checkpointed, so the three outputs read the same rows.
+    """
     from veilframe.operators.mapping import mask_frame
     from veilframe.plans.context import masking_context
+    from veilframe.session import checkpoint_folder
+    from veilframe.sources import published
+    from veilframe.sources.workbooks import read_workbooks, unreadable_workbooks, workbook_records
 
     ctx = masking_context(spark, folder, "workbook_files")
-    rows = ingest_workbooks(spark, folder).where(F.col("id").isNotNull())
-    masked = mask_frame(rows, ctx.rules, ctx.vocab, keep_source=True)
-    return masked.select("path", "row_number", "id", "full_name", "email", "salary", "salary_status")
+    checkpoint_folder(spark)
+    cells = read_workbooks(read_table(spark, folder, "workbook_files")).checkpoint()
+    unreadable_workbooks(cells).write.mode("overwrite").parquet(f"{out}/rejects")
+    rows = workbook_records(cells)
+    rows.where(F.col("id").isNull()).select("path", "row_number", F.lit("blank id").alias("reason")).write.mode(
+        "overwrite"
+    ).parquet(f"{out}/quarantine")
+    masked = mask_frame(rows.where(F.col("id").isNotNull()), ctx.rules, ctx.vocab, keep_source=True)
+    published.publish(masked.select("path", "row_number", "id", "full_name", "email", "salary", "salary_status"),
+                      f"{out}/masked")
+    return {
+        "masked": published.read_published(spark, f"{out}/masked"),
+        "rejects": spark.read.parquet(f"{out}/rejects"),
+        "quarantine": spark.read.parquet(f"{out}/quarantine"),
+    }
+
+
+def mask_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Workbook user rows masked by the workbook rules; rejects and quarantine are written beside them."""
+    from veilframe.session import work_folder
+
+    return mask_workbooks_job(spark, folder, work_folder(spark, "masked_workbooks"))["masked"]
