@@ -20,6 +20,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from veilframe.session import checkpoint_folder
+
 # Functions of this module run on Python workers; ship them with the task so
 # workers need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -56,8 +58,8 @@ def heavy_hitters(df: DataFrame, col: str, support: float = 0.01, error: float =
     every estimate is within ``error*N/4`` of the true count.  Keys are kept
     when the estimate reaches ``(support - error/2) * N``: that keeps every
     key with at least ``support * N`` rows and drops every key with fewer
-    than ``support * N / 2``.  N comes from the same summaries as a scalar
-    subquery, so the data is read once.
+    than ``support * N / 2``.  N is summed from the checkpointed summaries,
+    so the data is read once.
     """
     if not 0 < error < support <= 1 or error > support / 2:
         raise ValueError("need 0 < error <= support / 2 and support <= 1")
@@ -65,7 +67,10 @@ def heavy_hitters(df: DataFrame, col: str, support: float = 0.01, error: float =
     summaries = df.select(F.col(col).cast("bigint").alias(col)).mapInPandas(
         _summaries(col, k), "key bigint, count bigint, rows bigint"
     )
-    totals = summaries.groupBy("key").agg(F.sum("count").alias("count"), F.sum("rows").alias("rows"))
+    # The merged summary (at most k rows per partition) is checkpointed, so the
+    # data is read once and N is summed from the small result.
+    checkpoint_folder(df.sparkSession)
+    totals = summaries.groupBy("key").agg(F.sum("count").alias("count"), F.sum("rows").alias("rows")).checkpoint()
     n = totals.agg(F.sum("rows")).scalar()
     est = F.col("count") + n * F.lit(error / 4)
     return totals.where(F.col("key").isNotNull() & (est >= n * F.lit(support - error / 2))).select(

@@ -82,7 +82,8 @@ def identity_groups(users: DataFrame, changes: DataFrame) -> DataFrame:
     """(id, group_id, group_size) for every id of the table and its change history."""
     after_images = changes.where(F.col("op").isin("I", "U")).select(F.col("user_id").alias("id"), "email", "iban")
     attrs = users.select("id", "email", "iban").unionByName(after_images)
-    keys = attribute_keys(attrs, "id")
+    checkpoint_folder(users.sparkSession)
+    keys = attribute_keys(attrs, "id").checkpoint()  # read by both the hubs and the spokes
     nodes = users.select("id").unionByName(changes.select(F.col("user_id").alias("id")))
     labels = connected_components(nodes, star_edges(keys))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))

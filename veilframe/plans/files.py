@@ -126,7 +126,11 @@ def mask_files_job(spark: SparkSession, folder: str, out: str) -> dict[str, Data
     if done is not None:
         files = files.join(done.select("path"), on="path", how="left_anti")
     run = uuid.uuid4().hex[:12]
-    decoded = decode_files(files)
+    from veilframe.session import checkpoint_folder
+
+    checkpoint_folder(spark)
+    # Rejects, quarantine and masked output all read the decoded files: decode once.
+    decoded = decode_files(files).select("path", "encoding", "readable", "records").checkpoint()
     decoded.where(~F.col("readable")).select("path", unreadable_reason().alias("reason")).write.parquet(
         f"{out}/rejects/run={run}"
     )
