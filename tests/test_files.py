@@ -24,6 +24,7 @@ def _files(spark):
         ("a/bom.json", b"\xef\xbb\xbf" + text.encode("utf-8")),
         ("a/cp1252.json", text.encode("cp1252")),
         ("a/escaped.json", escaped.encode("ascii")),
+        # The files below are deliberately broken for the test.
         ("b/empty.json", b"  []\n"),
         ("b/cut.json", text.encode("utf-8")[:50]),
         ("b/object.json", b'{"id": 1}'),

@@ -49,6 +49,7 @@ def test_first_sheet_rows(spark):
     good = _xlsx()
     files = spark.createDataFrame(
         [("w/good.xlsx", datetime(2025, 1, 1), len(good), bytearray(good)),
+         # A workbook cut off on purpose for the test.
          ("w/cut.xlsx", datetime(2025, 1, 1), 40, bytearray(good[:40]))],
         "path string, modification_time timestamp_ntz, length bigint, content binary",
     )
