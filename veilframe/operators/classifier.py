@@ -3,8 +3,9 @@
 Training rows are the values of a table's columns, labeled with their
 column; the rules say which columns are personal and which method masks
 them.  Each value becomes character 3-grams of its lower-cased text and of
-its shape (digits as 9, letters as a), hashed into a sparse vector, and a
-multinomial logistic regression learns the column from them.  Rows are
+its shape (digits as 9, letters as a), hashed into a sparse vector of counts,
+and a multinomial naive Bayes model learns the column from them in one
+aggregation pass over the training rows.  Rows are
 split repeatably by a keyed hash of the row key, so the held-out accuracy is
 measured on rows the model never saw.  Everything runs in Spark ML.
 """
@@ -12,14 +13,14 @@ measured on rows the model never saw.  Everything runs in Spark ML.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, NGram, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from veilframe.functions.hashing import keyed_hash
 
-NUM_FEATURES = 1 << 14
+NUM_FEATURES = 1 << 16
 
 
 def value_rows(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
@@ -38,8 +39,12 @@ def _features(df: DataFrame) -> DataFrame:
 
 
 def _with_all_grams(df: DataFrame) -> DataFrame:
+    """Text 3-grams, shape 3-grams, the whole run-compressed shape and a length bucket."""
+    shape = F.regexp_replace(F.regexp_replace(F.regexp_replace(F.col("value"), "[0-9]", "9"), "\\p{L}", "a"), "(.)\\1+", "$1")
+    whole = F.array(F.concat(F.lit("S:"), shape), F.concat(F.lit("L:"), F.least(F.length("value"), F.lit(40)).cast("string")))
     return df.withColumn(
-        "all_grams", F.concat(F.col("grams"), F.transform(F.col("shape_grams"), lambda g: F.concat(F.lit("#"), g)))
+        "all_grams",
+        F.concat(F.col("grams"), F.transform(F.col("shape_grams"), lambda g: F.concat(F.lit("#"), g)), whole),
     )
 
 
@@ -52,8 +57,8 @@ def train(values: DataFrame, seed: str, train_share: int = 8) -> tuple[PipelineM
     feats = _with_all_grams(shape_grams.transform(grams.transform(feats)))
     tf = HashingTF(numFeatures=NUM_FEATURES, inputCol="all_grams", outputCol="features")
     label = StringIndexer(inputCol="column_name", outputCol="label", handleInvalid="keep")
-    lr = LogisticRegression(maxIter=15, regParam=0.001, family="multinomial")
-    model = Pipeline(stages=[tf, label, lr]).fit(feats.where(split))
+    nb = NaiveBayes(modelType="multinomial", smoothing=1.0)
+    model = Pipeline(stages=[tf, label, nb]).fit(feats.where(split))
     held_out = model.transform(feats.where(~split))
     labels = model.stages[1].labels
     names = F.array(*[F.lit(x) for x in labels])
