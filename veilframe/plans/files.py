@@ -125,6 +125,8 @@ def mask_files_job(spark: SparkSession, folder: str, out: str) -> dict[str, Data
     done = _manifest(spark, out)
     if done is not None:
         files = files.join(done.select("path"), on="path", how="left_anti")
+        if files.select("path").isEmpty():
+            return committed_mask_files(spark, out)
     run = uuid.uuid4().hex[:12]
     from veilframe.session import checkpoint_folder
 
