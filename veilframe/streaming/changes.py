@@ -76,7 +76,7 @@ def run_mask_changes(
         "changed_at",
     )
     _run(masked.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", sink))
-    return spark.read.parquet(sink)
+    return spark.read.schema(masked.schema).parquet(sink)
 
 
 def _append_batches(target: str, prefix: str):
@@ -100,6 +100,10 @@ def run_band_counts_hourly(spark: SparkSession, source: str, target: str, checkp
     )
     writer = counted.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     _run(writer.foreachBatch(_append_batches(target, "bands")))
+    if not published.exists(spark, target):  # an empty feed ran no batch
+        return spark.createDataFrame(
+            [], "window_start timestamp_ntz, window_end timestamp_ntz, salary_status string, changes bigint"
+        )
     return band_counts_view(published.read_published(spark, target))
 
 
@@ -118,9 +122,18 @@ def run_current_users(spark: SparkSession, users: DataFrame, source: str, target
     latest = feed.groupBy("user_id").agg(F.max(F.struct(*LATEST_FIELDS)).alias("c"))
     writer = latest.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     _run(writer.foreachBatch(_append_batches(target, "latest")))
+    if not published.exists(spark, target):  # an empty feed ran no batch
+        return current_users_view(users, latest_schema_empty(spark))
     return current_users_view(users, published.read_published(spark, target))
 
 
+def latest_schema_empty(spark: SparkSession) -> DataFrame:
+    fields = ", ".join(
+        ["changed_at: timestamp_ntz", "change_id: bigint", "op: string"] + [f"{c}: string" for c in VALUE_COLUMNS]
+    )
+    return spark.createDataFrame([], f"user_id bigint, c struct<{fields}>")
+
+
 def current_users_view(users: DataFrame, updates: DataFrame) -> DataFrame:
     """users folded with the newest change per user found in the update batches."""
     latest = updates.groupBy("user_id").agg(F.max("c").alias("c")).select(
