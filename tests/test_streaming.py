@@ -62,3 +62,27 @@ def test_band_counts_restart(spark, feed_parts, scratch):
     assert sum(r.changes for r in out.collect()) == len(
         pd.concat(parts).query("op in ['I', 'U']").drop_duplicates("change_id")
     )
+
+
+def test_masked_change_log_restarts(spark, feed_parts, scratch):
+    from veilframe.plans.context import masking_context
+    from veilframe.plans.jobs import masked_change_log
+
+    folder, parts = feed_parts
+    ctx = masking_context(spark, folder, "user_changes")
+    sink, ckpt = os.path.join(scratch, "sink"), os.path.join(scratch, "ckpt")
+    out = _grow_and_run(scratch, parts, lambda src: S.run_mask_changes(spark, src, sink, ckpt, ctx.rules, ctx.vocab, 1))
+    full = spark.createDataFrame(pd.concat(parts, ignore_index=True), schema=S.CHANGES_SCHEMA)
+    assert _rows(out) == _rows(masked_change_log(spark, folder, full))
+
+
+def test_empty_feed(spark, feed_parts, scratch):
+    folder, parts = feed_parts
+    src = os.path.join(scratch, "src")
+    os.makedirs(src)
+    parts[0].iloc[0:0].to_parquet(os.path.join(src, "empty.parquet"), index=False)
+    users = read_table(spark, folder, "users_raw")
+    assert S.run_dedupe(spark, src, os.path.join(scratch, "s"), os.path.join(scratch, "c1")).count() == 0
+    assert S.run_band_counts_hourly(spark, src, os.path.join(scratch, "t"), os.path.join(scratch, "c2")).count() == 0
+    current = S.run_current_users(spark, users, src, os.path.join(scratch, "u"), os.path.join(scratch, "c3"))
+    assert current.count() == users.count()
