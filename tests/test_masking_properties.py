@@ -1,7 +1,6 @@
 """Laws of the masking projection on rows built by the test."""
 
 import os
-from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F

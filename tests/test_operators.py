@@ -3,8 +3,6 @@
 import random
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 from veilframe.operators.heavy_hitters import heavy_hitters
 from veilframe.operators.identity import identity_groups
 from veilframe.operators.serial import with_serial

@@ -22,7 +22,8 @@ def dedupe_changes(changes: DataFrame) -> DataFrame:
     return changes.dropDuplicates(["change_id"])
 
 
-def lag_micros(changes: DataFrame | None = None) -> Column:
+def lag_micros() -> Column:
+    """ingested_at minus changed_at in microseconds."""
     return F.timestamp_diff("MICROSECOND", F.col("changed_at"), F.col("ingested_at"))
 
 

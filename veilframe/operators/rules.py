@@ -86,7 +86,7 @@ def rule_problems(rules: DataFrame) -> DataFrame:
     return checked.select("rule_id", "dataset", F.explode("problems").alias("problem"))
 
 
-def unmasked_columns(rules: DataFrame, spark) -> DataFrame:
+def unmasked_columns(rules: DataFrame) -> DataFrame:
     """Columns of each ruled dataset that no enabled rule with a known method masks."""
     enabled = rules.where(F.col("enabled"))
     known = F.element_at(_dataset_columns_map(), F.col("dataset"))

@@ -124,7 +124,7 @@ def validate_mask_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def unmasked_columns_report(spark: SparkSession, folder: str) -> DataFrame:
     """Columns of each ruled dataset that no enabled rule masks."""
-    return unmasked_columns(read_table(spark, folder, "mask_rules"), spark)
+    return unmasked_columns(read_table(spark, folder, "mask_rules"))
 
 
 def pii_column_classifier(spark: SparkSession, folder: str) -> DataFrame:

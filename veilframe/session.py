@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -55,12 +54,3 @@ def work_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of a job, under the shared checkpoint folder."""
     base = checkpoint_folder(spark).rstrip("/")
     return f"{base}/veilframe/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python code can open a local path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return os.fspath(path)

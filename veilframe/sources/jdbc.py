@@ -11,7 +11,6 @@ go through a staging table or the versioned file tables of
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def read_jdbc_table(
@@ -49,7 +48,3 @@ def truncate_and_load(df: DataFrame, url: str, table: str, batch_size: int, prop
         raise ValueError("batch size must be positive")
     df.write.format("jdbc").options(url=url, dbtable=table, batchsize=str(batch_size), truncate="true",
                                     **(properties or {})).mode("overwrite").save()
-
-
-def row_count(df: DataFrame) -> int:
-    return int(df.agg(F.count(F.lit(1))).collect()[0][0])
