@@ -39,19 +39,32 @@ def assign_serial_ids(spark: SparkSession, folder: str) -> DataFrame:
     return with_serial(records, ["path", "position"]).select("path", "position", "serial")
 
 
-def record_violations(records: DataFrame) -> DataFrame:
+# Repeated ids up to this many are broadcast to the records (8 bytes each).
+BROADCAST_DUPLICATES_LIMIT = 2_000_000
+
+
+def record_violations(records: DataFrame, broadcast_limit: int = BROADCAST_DUPLICATES_LIMIT) -> DataFrame:
     """(path, position, id, rule) for each record and width or key rule it breaks.
 
     Repeated ids are found with a grouped count (partial aggregation keeps a
-    hot id cheap) joined back to the records.
+    hot id cheap), checkpointed, counted, and joined back to the records:
+    broadcast when there are at most ``broadcast_limit`` of them, so a hot id
+    never concentrates the records in one task; beyond that the shuffle join
+    relies on adaptive execution to split skewed partitions.
     """
+    from veilframe.session import checkpoint_folder
+
+    checkpoint_folder(records.sparkSession)
     dup_ids = (
         records.where(F.col("id").isNotNull())
         .groupBy("id")
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") > 1)
         .select("id", F.lit(True).alias("dup"))
+        .checkpoint()
     )
+    if dup_ids.count() <= broadcast_limit:
+        dup_ids = F.broadcast(dup_ids)
     flagged = records.join(dup_ids, on="id", how="left")
     rules = [F.when(F.col("id").isNull(), F.lit("null_id")), F.when(F.col("dup"), F.lit("duplicate_id"))]
     rules += [F.when(F.length(c) > n, F.lit(f"{c}_too_long")) for c, n in WIDTH_LIMITS.items()]
