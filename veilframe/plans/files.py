@@ -72,8 +72,15 @@ def record_violations(records: DataFrame, broadcast_limit: int = BROADCAST_DUPLI
 
 
 def check_record_constraints(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingested records a keyed target with width limits would reject."""
-    return record_violations(ingest_user_files(spark, folder))
+    """Ingested records a keyed target with width limits would reject.
+
+    The records are read twice (repeated ids, then every rule), so they are
+    checkpointed once instead of decoding the files twice.
+    """
+    from veilframe.session import checkpoint_folder
+
+    checkpoint_folder(spark)
+    return record_violations(ingest_user_files(spark, folder).checkpoint())
 
 
 def dedupe_file_records(spark: SparkSession, folder: str) -> DataFrame:
