@@ -133,3 +133,31 @@ def test_fake_ibans_always_pass_mod97(spark, hashes):
         digits = "".join(str(int(ch, 36)) for ch in rearranged)
         assert int(digits) % 97 == 1
     assert one_col(spark, ibans, lambda c: iban_is_valid(c)) == [True] * len(ibans)
+
+
+def _python_amount(text):
+    """Independent reading of the salary rule, with Decimal arithmetic."""
+    import re
+    from decimal import Decimal as D
+
+    if text is None:
+        return None
+    s = re.sub(r"eur|usd|chf|€|\$", "", text.lower())
+    s = re.sub(r"[\s\xa0'’]", "", s)
+    m = re.fullmatch(r"([0-9]{1,3}(?:[.,][0-9]{3})+|[0-9]+)(?:[.,]([0-9]{1,2}))?(k?)", s, flags=re.ASCII)
+    if not m:
+        return None
+    v = D(re.sub(r"[.,]", "", m.group(1)) + "." + (m.group(2) or "0")) * (1000 if m.group(3) else 1)
+    return v.quantize(D("0.01")) if abs(v) < D(10) ** 16 else None
+
+
+salary_text = st.text(alphabet="0123456789.,k K€$ '", max_size=14) | st.sampled_from(
+    ["85 USD", "eur 1.000", "CHF 12'500,5", "1,2", "1.23", "1.234.567,89"]
+)
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(salary_text, min_size=1, max_size=25))
+def test_salary_parser_matches_python(spark, texts):
+    got = one_col(spark, texts, parse_amount)
+    assert got == [_python_amount(t) for t in texts]
