@@ -80,3 +80,35 @@ def test_new_seed_changes_fakes(spark, setup):
     a = {r.id: r.full_name for r in mask_frame(users, rules, vocab).collect()}
     b = {r.id: r.full_name for r in mask_frame(users, other, vocab).collect()}
     assert sum(a[k] != b[k] for k in a if a[k] is not None) >= 3
+
+
+def test_per_row_locale_join_path_equals_inline(spark, setup):
+    from veilframe.operators.fakes import FakeSpec, address_picks, fake_address, fake_name, name_picks
+    from veilframe.operators.vocab import with_picks
+    from veilframe.plans.masking import country_locale
+
+    rules, inline, joined = setup
+    seed = rules[0].seed
+    spec = FakeSpec(seed, None, True)
+    users = spark.createDataFrame(USERS, SCHEMA).withColumn("locale", country_locale(F.col("country")))
+    picks = list(name_picks(spec).values()) + list(address_picks(spec).values())
+
+    def run(vocab):
+        df = with_picks(users, vocab, picks, F.col("id"), F.col("locale"))
+        return _rows(df.select("id", "locale", fake_name(spec, F.col("id")).alias("n"),
+                               fake_address(spec, F.col("id"), F.col("locale")).alias("a")))
+
+    got = run(inline)
+    assert got == run(joined)
+    us = [r for r in got if r[1] == "en_US"]
+    assert us and all(r[3].split(", ")[-1].split(" ")[-1].isdigit() for r in us)
+
+
+def test_spread_only_when_fewer_partitions_than_slots(spark):
+    from veilframe.operators.parallel import spread
+
+    slots = spark.sparkContext.defaultParallelism
+    one = spark.range(0, 100, 1, 1)
+    many = spark.range(0, 100, 1, slots)
+    assert spread(one).rdd.getNumPartitions() == slots
+    assert spread(many) is many
