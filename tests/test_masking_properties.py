@@ -1,8 +1,11 @@
 """Laws of the masking projection on rows built by the test."""
 
 import os
+import re
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from veilframe.operators.mapping import mask_frame
@@ -112,3 +115,30 @@ def test_spread_only_when_fewer_partitions_than_slots(spark):
     many = spark.range(0, 100, 1, slots)
     assert spread(one).rdd.getNumPartitions() == slots
     assert spread(many) is many
+
+
+# Generated rows are invented text, not real people.
+_text = st.one_of(st.none(), st.text(max_size=30))
+_users = st.lists(st.tuples(_text, _text, _text, _text, _text, _text), min_size=1, max_size=20)
+
+
+@settings(max_examples=15, deadline=None)
+@given(_users)
+def test_masking_laws_on_generated_rows(spark, setup, rows):
+    rules, vocab, _ = setup
+    data = [(i + 1, *r) for i, r in enumerate(rows)]
+    out = mask_frame(spark.createDataFrame(data, SCHEMA), rules, vocab).collect()
+    assert sorted(r.id for r in out) == list(range(1, len(rows) + 1))
+    src = {d[0]: d for d in data}
+    for r in out:
+        s = src[r.id]
+        assert (r.full_name is None) == (s[1] is None)
+        assert (r.email is None) == (s[2] is None)
+        assert (r.iban is None) == (s[5] is None)
+        if r.email is not None:
+            assert r.email.isascii() and re.fullmatch(r"[a-z0-9.\-]+@example\.com", r.email)
+        if r.full_name is not None:
+            assert r.full_name.isascii()
+        if r.iban is not None:
+            digits = "".join(str(int(c, 36)) for c in r.iban[4:] + r.iban[:4])
+            assert len(r.iban) == 22 and int(digits) % 97 == 1
