@@ -142,3 +142,12 @@ def test_masking_laws_on_generated_rows(spark, setup, rows):
         if r.iban is not None:
             digits = "".join(str(int(c, 36)) for c in r.iban[4:] + r.iban[:4])
             assert len(r.iban) == 22 and int(digits) % 97 == 1
+
+
+def test_rule_checks_agree_between_driver_and_spark(spark):
+    from veilframe.operators.rules import rule_problems, rule_row_problems
+
+    for name in ("sf0.001", "odd"):
+        rules = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], name), "mask_rules")
+        rows = rules.where(F.col("enabled")).collect()
+        assert sorted(rule_row_problems(rows)) == sorted((r.rule_id, r.problem) for r in rule_problems(rules).collect())
