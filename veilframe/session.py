@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for; AQE coalesces small shuffles and
 # splits skewed join partitions at run time.
@@ -34,8 +34,9 @@ def checkpoint_folder(spark: SparkSession) -> str:
     """The application's shared checkpoint folder.
 
     Read from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint directory).  Only when neither is set, as in a local test, a
-    new private folder is created and registered.
+    checkpoint directory).  Where neither is set, a new private folder is
+    created and registered if the session runs on this machine alone; on a
+    cluster, whose machines could not share it, that is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -45,6 +46,8 @@ def checkpoint_folder(spark: SparkSession) -> str:
     if conf:
         sc.setCheckpointDir(conf)
         return sc.getCheckpointDir() or conf
+    if not sc.master.startswith("local[") and sc.master != "local":
+        raise ValueError("spark.checkpoint.dir must name a folder that all machines of the cluster share")
     local = tempfile.mkdtemp(prefix="veilframe-ckpt-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local
@@ -54,3 +57,14 @@ def work_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of a job, under the shared checkpoint folder."""
     base = checkpoint_folder(spark).rstrip("/")
     return f"{base}/veilframe/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to the shared checkpoint folder and read back.
+
+    Later jobs reuse the written rows, also after losing executors, and their
+    plans start from the files.
+    """
+    path = work_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
