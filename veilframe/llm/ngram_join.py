@@ -32,7 +32,7 @@ from veilframe.operators.components import connected_components
 from veilframe.session import stored
 
 FRAGMENTS = 4
-HUB_ROUNDS = 3
+HUB_ROUNDS = 2
 SET_SCHEMA = "doc long, n_shingles long, signature long, head int, prefix array<long>, fragments array<array<long>>"
 
 
@@ -149,14 +149,13 @@ def near_duplicate_groups(
     ``n``-word shingles (A-Z lower-cased) is at least ``percent`` / 100; links
     are followed, and a component is named by its smallest id.  A document of
     fewer than ``n`` words has its whole word sequence as its one shingle; an
-    empty or null text has none and is linked with nothing.  Rows with the
-    same id are one node: each keeps its own set size.  A row without an id
-    has no component.
+    empty or null text has none and is linked with nothing.  Rows that repeat
+    an id keep their own set size and group.  A row without an id is linked
+    with nothing, unless its text equals another one's.
     """
     sets = stored(shingle_sets(docs, n, percent, id_col, text_col, block_ids), "shingle-sets")
     active = sets.where("prefix is not null and doc is not null")
     classes = active.groupBy("signature", "n_shingles").agg(F.min("doc").alias("first"))
-    copies = active.select("doc", "signature", "n_shingles").join(classes, ["signature", "n_shingles"]).where("doc > first").select(F.col("doc").alias("a"), F.col("first").alias("b"))
     firsts = active.join(classes.select(F.col("first").alias("doc")).distinct(), "doc", "left_semi").dropDuplicates(["doc", "signature"])
     fragments = firsts.select("doc", F.posexplode("fragments").alias("fragment", "grams"))
     tokens = firsts.select("doc", F.col("n_shingles").alias("size"), "head", F.posexplode("prefix").alias("at", "token")).select("doc", "size", (F.col("head") + F.col("at") + 1).alias("at"), "token")
@@ -173,9 +172,9 @@ def near_duplicate_groups(
         pairs = pairs.select(F.greatest("doc_a", "doc_b").alias("a"), F.least("doc_a", "doc_b").alias("b"), F.expr("size_a + size_b").alias("both")).distinct()
         fresh = stored(_similar(pairs, fragments, percent), "similar")
         found = fresh if found is None else found.unionByName(fresh)
-        apart = _in_several_groups(tokens, connected_components(found))
+        groups = connected_components(found)
+        apart = _in_several_groups(tokens, groups)
         if apart.isEmpty():
             break
-    groups = connected_components(copies.unionByName(found)).withColumnRenamed("node", "doc")
-    named = sets.select("doc", "n_shingles").join(groups, "doc", "left")
-    return named.select(F.col("doc").alias(id_col), "n_shingles", F.coalesce("component", "doc").alias("component_id"))
+    named = sets.select("doc", "n_shingles", "signature").join(classes, ["signature", "n_shingles"], "left").join(groups.withColumnRenamed("node", "first"), "first", "left")
+    return named.select(F.col("doc").alias(id_col), "n_shingles", F.coalesce("component", "first", "doc").alias("component_id"))
