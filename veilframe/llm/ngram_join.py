@@ -128,9 +128,14 @@ def _similar(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
     return partial.groupBy("a", "b", "both").agg(F.sum("n").alias("n")).where(f"100 * n >= {percent} * (both - n)").select("a", "b")
 
 
-def _possible(percent: int) -> str:
-    """Whether two sets can be similar enough if ``at_a`` and ``at_b`` are the places of their first common shingle."""
-    return f"(100 + {percent}) * (1 + least(size_a - at_a, size_b - at_b)) >= {percent} * (size_a + size_b)"
+def _possible(percent: int, own: bool) -> str:
+    """Whether two sets can be similar enough.
+
+    ``at_a`` and ``at_b`` are the places of their first common shingle; with
+    ``own``, ``own_a`` and ``own_b`` of their shingles are in no other set.
+    """
+    first = f"(100 + {percent}) * (1 + least(size_a - at_a, size_b - at_b)) >= {percent} * (size_a + size_b)"
+    return first + own * f" and (100 + {percent}) * (size_a + size_b - own_a - own_b) >= 2 * {percent} * (size_a + size_b)"
 
 
 def _in_several_groups(tokens: DataFrame, groups: DataFrame) -> DataFrame:
@@ -140,6 +145,13 @@ def _in_several_groups(tokens: DataFrame, groups: DataFrame) -> DataFrame:
     return stored(tokens.join(several, "token"), "open-prefixes")
 
 
+def _with_own(tokens: DataFrame, fragments: DataFrame) -> DataFrame:
+    """``tokens`` with ``own`` as the number of shingles that no other document of the table has."""
+    grams = fragments.join(tokens.select("doc").distinct(), "doc", "left_semi").select("doc", F.explode("grams").alias("gram"))
+    alone = grams.groupBy("gram").agg(F.min("doc").alias("doc"), F.count("*").alias("sets")).where("sets = 1").groupBy("doc").agg(F.count("*").alias("alone"))
+    return tokens.join(alone, "doc", "left").withColumn("own", F.expr("head + coalesce(alone, 0)")).drop("alone")
+
+
 def near_duplicate_groups(
     docs: DataFrame, n: int = 5, percent: int = 75, id_col: str = "doc_id", text_col: str = "text", block_ids: int = 1024
 ) -> DataFrame:
@@ -158,17 +170,22 @@ def near_duplicate_groups(
     classes = active.groupBy("signature", "n_shingles").agg(F.min("doc").alias("first"))
     firsts = active.join(classes.select(F.col("first").alias("doc")).distinct(), "doc", "left_semi").dropDuplicates(["doc", "signature"])
     fragments = firsts.select("doc", F.posexplode("fragments").alias("fragment", "grams"))
-    tokens = firsts.select("doc", F.col("n_shingles").alias("size"), "head", F.posexplode("prefix").alias("at", "token")).select("doc", "size", (F.col("head") + F.col("at") + 1).alias("at"), "token")
+    tokens = firsts.select("doc", F.col("n_shingles").alias("size"), F.expr("head + size(prefix)").alias("own"), "head", F.posexplode("prefix").alias("at", "token"))
     shared = tokens.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1").select("token")
-    tokens = stored(tokens.join(shared, "token"), "prefixes")
+    tokens = stored(tokens.join(shared, "token").withColumn("at", F.expr("head + at + 1")), "shared-prefixes")
+    others = tokens.groupBy("doc").agg(F.count("*").alias("others"))
+    tokens = stored(tokens.join(others, "doc").withColumn("own", F.expr("own - others")).drop("others"), "prefixes")
 
     found, apart = None, tokens.withColumn("group", F.col("doc"))
     for turn in range(HUB_ROUNDS + 1):
-        one, other = (apart.select("token", *(F.col(c).alias(f"{c}_{side}") for c in ("doc", "size", "at", "group"))) for side in "ab")
+        if turn == HUB_ROUNDS:
+            apart = _with_own(apart, fragments)
+        one, other = (apart.select("token", *(F.col(c).alias(f"{c}_{side}") for c in ("doc", "size", "own", "at", "group"))) for side in "ab")
         if turn < HUB_ROUNDS:
-            drawn = F.struct(F.xxhash64("doc_b", F.lit(turn)), *(c for c in other.columns if c != "token"))
-            other = other.groupBy("token").agg(F.min(drawn).alias("hub")).select("token", "hub.*")
-        pairs = one.join(other, "token").where("group_a <> group_b" if turn < HUB_ROUNDS else "group_a < group_b").where(_possible(percent))
+            # First the set with the least of its own, which is nearest to all others, then one at random.
+            drawn = F.struct((F.xxhash64("doc_b", F.lit(turn)) if turn else F.col("own_b")).alias("draw"), *(c for c in other.columns if c != "token"))
+            other = other.groupBy("token").agg(F.min(drawn).alias("hub")).select("token", "hub.*").drop("draw")
+        pairs = one.join(other, "token").where("group_a <> group_b" if turn < HUB_ROUNDS else "group_a < group_b").where(_possible(percent, own=turn == HUB_ROUNDS))
         pairs = pairs.select(F.greatest("doc_a", "doc_b").alias("a"), F.least("doc_a", "doc_b").alias("b"), F.expr("size_a + size_b").alias("both")).distinct()
         fresh = stored(_similar(pairs, fragments, percent), "similar")
         found = fresh if found is None else found.unionByName(fresh)
