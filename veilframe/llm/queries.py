@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from veilframe.llm.ngram_join import near_duplicate_groups
 from veilframe.llm.packing import pack_documents
 from veilframe.llm.pieces import decode_pieces, encode_pieces
+from veilframe.llm.quality_rules import BASE, STRICT, passes, quality_ledger
 from veilframe.llm.substring_dedup import drop_repeated_passages
 from veilframe.sources.tables import read_table
 
@@ -44,3 +45,10 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates that each document belongs to: 5-word shingles, similarity 0.75 or more."""
     return near_duplicate_groups(read_table(spark, folder, "documents"), n=5, percent=75)
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures and verdict of the strict quality policy for each document."""
+    ledger = quality_ledger(read_table(spark, folder, "documents").select("doc_id", "text"))
+    measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return ledger.select("doc_id", *measures, (~passes(BASE)).alias("base_failed"), passes(STRICT).alias("kept"), "failures")
