@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from veilframe.llm.ngram_join import near_duplicate_groups
 from veilframe.llm.packing import pack_documents
+from veilframe.llm.personal_data import PATTERNS, find_personal_data
 from veilframe.llm.pieces import decode_pieces, encode_pieces
 from veilframe.llm.quality_rules import BASE, STRICT, passes, quality_ledger
 from veilframe.llm.substring_dedup import drop_repeated_passages
@@ -52,3 +53,12 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     ledger = quality_ledger(read_table(spark, folder, "documents").select("doc_id", "text"))
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return ledger.select("doc_id", *measures, (~passes(BASE)).alias("base_failed"), passes(STRICT).alias("kept"), "failures")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data, with the number of spans of each fixed pattern."""
+    found = find_personal_data(read_table(spark, folder, "documents").select("doc_id", "text"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"].cast("string"), x["end"].cast("string"))), ",")
+    kinds = F.transform("base_spans", lambda x: x["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in PATTERNS]
+    return found.select("doc_id", *counts, F.sha2(listed("base_spans"), 256).alias("base_sha256"), listed("spans").alias("spans"))
