@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from veilframe.llm.language import fit_language_model, predict_language
 from veilframe.llm.ngram_join import near_duplicate_groups
 from veilframe.llm.packing import pack_documents
 from veilframe.llm.personal_data import PATTERNS, find_personal_data
@@ -62,3 +63,11 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     kinds = F.transform("base_spans", lambda x: x["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in PATTERNS]
     return found.select("doc_id", *counts, F.sha2(listed("base_spans"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from the labels of three quarters of them."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    docs = docs.withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
+    model = fit_language_model(docs.where("not held_out"))
+    return predict_language(docs.select("doc_id", "held_out", "text"), model).drop("text")

@@ -101,15 +101,19 @@ def string_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def words_of(texts: pa.Array, fold_case: bool = False) -> Words:
     """Words of every text; ``fold_case`` turns A-Z into a-z first."""
     data, offsets = string_buffers(texts)
-    inside = _IN_WORD[data]
+    return runs(_FOLD[data] if fold_case else data, offsets, _IN_WORD)
+
+
+def runs(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> Words:
+    """Longest runs of bytes that the table ``inside`` marks, within texts that begin at ``offsets``."""
+    within = inside[data]
     cut = np.zeros(len(data) + 1, dtype=bool)
     cut[offsets] = True
     before, after = cut[:-1].copy(), cut[1:].copy()
-    before[1:] |= ~inside[:-1]
-    after[:-1] |= ~inside[1:]
-    start, end = np.flatnonzero(inside & before), np.flatnonzero(inside & after) + 1
-    letters = (_FOLD[data] if fold_case else data).astype(np.uint64) + np.uint64(1)
-    hashes = mix(_BYTES.sums(letters, start, end) + (end - start).astype(np.uint64))
+    before[1:] |= ~within[:-1]
+    after[:-1] |= ~within[1:]
+    start, end = np.flatnonzero(within & before), np.flatnonzero(within & after) + 1
+    hashes = mix(_BYTES.sums(data.astype(np.uint64) + np.uint64(1), start, end) + (end - start).astype(np.uint64))
     return Words(hashes, start, end, np.searchsorted(start, offsets), data, offsets)
 
 
