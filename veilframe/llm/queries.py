@@ -12,6 +12,7 @@ from veilframe.llm.ngram_join import near_duplicate_groups
 from veilframe.llm.packing import pack_documents
 from veilframe.llm.personal_data import PATTERNS, find_personal_data
 from veilframe.llm.pieces import decode_pieces, encode_pieces
+from veilframe.llm.quality_grades import fit_grades, grade_texts
 from veilframe.llm.quality_rules import BASE, STRICT, passes, quality_ledger
 from veilframe.llm.substring_dedup import drop_repeated_passages
 from veilframe.sources.tables import read_table
@@ -71,3 +72,12 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = docs.withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
     model = fit_language_model(docs.where("not held_out"))
     return predict_language(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def graded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected grade of each document (0 toxic, 1 poor, 2 good), and whether it is likely enough good to be kept."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    grade = F.when(F.col("toxic") == 1, 0).otherwise(1 + F.col("quality"))
+    rated = docs.join(read_table(spark, folder, "labels").select("doc_id", grade.alias("grade")), "doc_id")
+    graded = grade_texts(docs, fit_grades(rated, grades=3))
+    return graded.select("doc_id", "expected_grade", F.get("reach", F.lit(1)).alias("p_good"), (F.get("reach", F.lit(1)) >= 0.5).alias("kept"))
