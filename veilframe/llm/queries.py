@@ -15,6 +15,7 @@ from veilframe.llm.pieces import decode_pieces, encode_pieces
 from veilframe.llm.quality_grades import fit_grades, grade_texts
 from veilframe.llm.quality_rules import BASE, STRICT, passes, quality_ledger
 from veilframe.llm.substring_dedup import drop_repeated_passages
+from veilframe.llm.vector_search import nearest_neighbours
 from veilframe.sources.tables import read_table
 
 
@@ -81,3 +82,8 @@ def graded_documents(spark: SparkSession, folder: str) -> DataFrame:
     rated = docs.join(read_table(spark, folder, "labels").select("doc_id", grade.alias("grade")), "doc_id")
     graded = grade_texts(docs, fit_grades(rated, grades=3))
     return graded.select("doc_id", "expected_grade", F.get("reach", F.lit(1)).alias("p_good"), (F.get("reach", F.lit(1)) >= 0.5).alias("kept"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 nearest other embeddings of every embedding whose id is divisible by 50."""
+    return nearest_neighbours(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
