@@ -201,3 +201,17 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", precision: float
     found = found.withColumn(more, F.when(F.col(row), F.aggregate(F.filter(free, good), none, add)).otherwise(none))
     bare = lambda spans: F.transform(spans, lambda x: F.struct(x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end")))
     return found.withColumns({free_name(docs, "base_spans"): bare(F.col(base)), free_name(docs, "spans"): bare(F.concat(base, more))}).drop(row, base, more)
+
+
+def redacted(text: Column, spans: Column) -> Column:
+    """``text`` with every span replaced by its kind in brackets; of overlapping spans the one that starts first names the whole."""
+    ordered = F.array_sort(F.transform(spans, lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), x["kind"].alias("kind"))))
+    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+
+    def add(done: Column, x: Column) -> Column:
+        before = F.substring(text, done["at"] + 1, x["start"] - done["at"])
+        more = F.when(x["start"] >= done["at"], F.array(before, F.concat(F.lit("["), x["kind"], F.lit("]")))).otherwise(F.array().cast("array<string>"))
+        return F.struct(F.greatest(done["at"], x["end"]).alias("at"), F.concat(done["parts"], more).alias("parts"))
+
+    rest = lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text)))
+    return F.when(F.size(spans) > 0, F.aggregate(ordered, begin, add, rest)).otherwise(text)

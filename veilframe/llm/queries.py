@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from veilframe.llm.html_text import extract_main_text
 from veilframe.llm.language import fit_language_model, predict_language
 from veilframe.llm.ngram_join import near_duplicate_groups
 from veilframe.llm.packing import pack_documents
@@ -87,3 +88,9 @@ def graded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 5 nearest other embeddings of every embedding whose id is divisible by 50."""
     return nearest_neighbours(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = extract_main_text(read_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
