@@ -31,8 +31,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 CONTENT = frozenset("article main".split())
 FURNITURE = frozenset("nav aside footer form dialog menu fieldset head".split())
 # Words in class, id or role that mark furniture.
-FURNITURE_SILENT_END = {tag: re.compile(f"</{tag}(?=[\\s/>])", re.I) for tag in SILENT}
-_NAMES = re.compile(
+FURNITURE_NAMES = re.compile(
     r"(?i)(?<![a-z])(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|promo(?:tion)?s?|banner|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|newsletter|subscribe|signup|login|"
     r"comments?|disqus|repl(?:y|ies)|respond|sidebar|side-?bar|widgets?|related|recommended|teasers?|trending|menu|nav|navbar|navigation|breadcrumbs?|share|sharing|social|footer|masthead|toolbar|search|"
     r"pagination|pager|complementary|contentinfo|dialog|disclaimer|tags)(?![a-z])"
@@ -60,6 +59,7 @@ _NAMES = re.compile(
 FEATURES = ("content", "furniture", "words", "links", "words_before", "links_before", "words_after", "links_after")
 
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?][^>]*>""", re.S)
+_SILENT_END = {tag: re.compile(f"</{tag}(?=[\\s/>])", re.I) for tag in SILENT}
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none""", re.I)
 
