@@ -9,10 +9,12 @@ corpus is not full.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -20,22 +22,66 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from veilframe.llm.word_cache import WordCache
-from veilframe.llm.words import column
+from veilframe.llm.words import FOLD, Words, column, runs, slices, string_buffers
 from veilframe.session import stored
 
 PIECE_SCHEMA = "id long, start long, length long, tokens binary, doc_tokens long, sequence_id long, offset long"
 
 
+_BYTES = np.arange(256, dtype=np.uint8)
+_SPACE = np.isin(_BYTES, list(b" \t\n\r\x0b\x0c"))
+_PUNCTUATION = np.isin(_BYTES, list(string.punctuation.encode()))
+_PLAIN = np.isin(_BYTES, list((string.ascii_letters + string.digits).encode()))
+
+
 @lru_cache(maxsize=1)
 def _words(path: str) -> WordCache:
-    """Encoded words of a tokenizer whose tokens never span ASCII white space."""
+    """Encoded words of a tokenizer, as little-endian 32-bit ids."""
     library = Tokenizer.from_file(path)
 
     def encode(words: list[bytes]) -> list[bytes]:
         found = library.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
         return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
 
-    return WordCache(encode)
+    return WordCache(encode, most=450_000)
+
+
+def _words_to_encode(texts: pa.Array) -> Words:
+    """Words in lower case, with the punctuation at their end as words of their own: fewer different ones to encode.
+
+    Texts that may hold a mark such as ``<|endoftext|>`` are only split at white space.
+    """
+    data, offsets = string_buffers(texts)
+    if not len(data) or b"<|" in data.tobytes():
+        return runs(data, offsets, ~_SPACE)
+    bounds = np.zeros(len(data) + 1, dtype=bool)
+    bounds[offsets] = True
+    inside = np.concatenate([[False], _PUNCTUATION[data], [False]])
+    starts, ends = np.flatnonzero(inside[1:] & ~inside[:-1]), np.flatnonzero(inside[:-1] & ~inside[1:])
+    last = (ends == len(data)) | _SPACE[data[np.minimum(ends, len(data) - 1)]]
+    at = starts[last & (starts > 0) & _PLAIN[data[starts - 1]] & ~bounds[starts]]
+    return runs(FOLD[np.insert(data, at, 32)], offsets + np.searchsorted(at, offsets), ~_SPACE)
+
+
+def encode_texts(texts: pa.Array, cache: WordCache) -> list[bytes]:
+    """Token ids of each text.  Every different word is looked up once; its ids are then copied to all its places."""
+    words = _words_to_encode(texts)
+    if not len(words.hashes):
+        return [b""] * len(texts)
+    code, distinct = pd.factorize(words.hashes)
+    place = np.empty(len(distinct), dtype=np.int64)
+    place[code] = np.arange(len(code))
+    data = words.data.tobytes()
+    named = [data[a:b] for a, b in zip(words.start[place].tolist(), words.end[place].tolist(), strict=True)]
+    cache.learn(named)
+    known = [cache[w] for w in named]
+    ids, size = np.frombuffer(b"".join(known), dtype="<u4"), np.array([len(x) // 4 for x in known])
+    begin = np.cumsum(size) - size
+    sizes = size[code]
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    found = ids[np.arange(ends[-1]) + np.repeat(begin[code] - ends[:-1], sizes)]
+    bounds = ends[words.first].tolist()
+    return [found[a:b].tobytes() for a, b in zip(bounds, bounds[1:], strict=False)]
 
 
 def encoded_documents(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str, text_col: str) -> DataFrame:
@@ -46,12 +92,11 @@ def encoded_documents(docs: DataFrame, tokenizer_path: str, end_id: int, id_col:
         part, at = TaskContext.get().partitionId(), 0
         for batch in batches:
             tokens, starts = [], []
-            for text in column(batch, text_col).to_pylist():
-                found = (text or "").encode().split()
-                words.learn(found)
-                tokens.append(b"".join(map(words.__getitem__, found)) + end)
-                starts.append(at)
-                at += len(tokens[-1]) // 4
+            for _, texts in slices(column(batch, text_col)):
+                for ids in encode_texts(texts, words):
+                    tokens.append(ids + end)
+                    starts.append(at)
+                    at += len(tokens[-1]) // 4
             yield pa.RecordBatch.from_arrays(
                 [column(batch, id_col), pa.array([part] * len(tokens), pa.int32()), pa.array(starts, pa.int64()), pa.array(tokens, pa.binary())],
                 ["id", "part", "at", "tokens"],
@@ -70,8 +115,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = 2048, end
     ``end_id``; a null or empty text is that id alone.  Documents with the same
     id, or none, are packed one by one.  An empty table gives no pieces.
 
-    The tokenizer file must be readable by that path on every machine and its
-    tokens must not span ASCII white space.
+    The tokenizer file must be readable by that path on every machine.  It must
+    ignore case and white space, and no token may span white space or join a
+    letter or digit with punctuation after it.
     """
     encoded = stored(encoded_documents(docs, tokenizer_path, end_id, id_col, text_col), "encoded")
     totals = encoded.groupBy("part").agg(F.sum(F.length("tokens") / 4).cast("long").alias("total"))

@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -26,7 +27,7 @@ from pyspark.sql import types as T
 
 from veilframe.llm.frames import free_name
 from veilframe.llm.word_cache import WordCache
-from veilframe.llm.words import column
+from veilframe.llm.words import column, slices
 
 SPACE = "▁"
 
@@ -119,12 +120,11 @@ class PieceModel:
             ids += [known] if known is not None else [self.bytes[b] for b in piece.encode()]
         return np.array(ids, dtype=np.int32).tobytes()
 
-    def encode(self, text: str) -> np.ndarray:
-        if not text:
-            return np.zeros(0, dtype=np.int32)
-        chunks = self.chunks.findall(" " + text.replace(SPACE, " "))
-        self.words.learn(chunks)
-        return np.frombuffer(b"".join(map(self.words.__getitem__, chunks)), dtype=np.int32)
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of each text."""
+        chunks = [self.chunks.findall(" " + t.replace(SPACE, " ")) if t else [] for t in texts]
+        self.words.learn(chain.from_iterable(chunks))
+        return [np.frombuffer(b"".join(map(self.words.__getitem__, c)), dtype=np.int32) for c in chunks]
 
     def decode(self, ids: np.ndarray) -> str:
         """Text of ids that a text encodes to: its pieces without the space put before the first word."""
@@ -148,7 +148,7 @@ def encode_pieces(docs: DataFrame, model_path: str, text_col: str = "text", ids_
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = piece_model(model_path)
         for batch in batches:
-            ids = [model.encode(t or "") for t in column(batch, text_col).to_pylist()]
+            ids = [x for _, part in slices(column(batch, text_col)) for x in model.encode([t or "" for t in part.to_pylist()])]
             ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             values = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, dtype=np.int32), *ids])))
             yield pa.RecordBatch.from_arrays([*batch.columns, values], [*batch.schema.names, ids_col])

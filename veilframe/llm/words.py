@@ -19,8 +19,8 @@ SLICE_BYTES = 4 << 20
 
 _IN_WORD = np.ones(256, dtype=bool)
 _IN_WORD[[9, 10, 11, 12, 13, 32]] = False
-_FOLD = np.arange(256, dtype=np.uint8)
-_FOLD[65:91] += 32
+FOLD = np.arange(256, dtype=np.uint8)
+FOLD[65:91] += 32
 _BYTE_BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = 0xD1342543DE82EF95
 
@@ -101,7 +101,7 @@ def string_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def words_of(texts: pa.Array, fold_case: bool = False) -> Words:
     """Words of every text; ``fold_case`` turns A-Z into a-z first."""
     data, offsets = string_buffers(texts)
-    return runs(_FOLD[data] if fold_case else data, offsets, _IN_WORD)
+    return runs(FOLD[data] if fold_case else data, offsets, _IN_WORD)
 
 
 def runs(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> Words:
