@@ -25,6 +25,7 @@ from veilframe.llm.word_cache import WordCache
 from veilframe.llm.words import FOLD, Words, column, runs, slices, string_buffers
 from veilframe.session import stored
 
+SLICE_BYTES = 3 << 19  # of text encoded at a time
 PIECE_SCHEMA = "id long, start long, length long, tokens binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -91,16 +92,15 @@ def encoded_documents(docs: DataFrame, tokenizer_path: str, end_id: int, id_col:
         words, end = _words(tokenizer_path), np.array([end_id], dtype="<u4").tobytes()
         part, at = TaskContext.get().partitionId(), 0
         for batch in batches:
-            tokens, starts = [], []
-            for _, texts in slices(column(batch, text_col)):
-                for ids in encode_texts(texts, words):
-                    tokens.append(ids + end)
-                    starts.append(at)
-                    at += len(tokens[-1]) // 4
-            yield pa.RecordBatch.from_arrays(
-                [column(batch, id_col), pa.array([part] * len(tokens), pa.int32()), pa.array(starts, pa.int64()), pa.array(tokens, pa.binary())],
-                ["id", "part", "at", "tokens"],
-            )
+            for base, texts in slices(column(batch, text_col), SLICE_BYTES):
+                tokens = [ids + end for ids in encode_texts(texts, words)]
+                ends = at + np.cumsum([len(t) // 4 for t in tokens])
+                starts = np.concatenate([[at], ends[:-1]])
+                at = int(ends[-1])
+                yield pa.RecordBatch.from_arrays(
+                    [column(batch, id_col).slice(base, len(tokens)), pa.array([part] * len(tokens), pa.int32()), pa.array(starts, pa.int64()), pa.array(tokens, pa.binary())],
+                    ["id", "part", "at", "tokens"],
+                )
 
     return docs.select(id_col, text_col).mapInArrow(encode, "id long, part int, at long, tokens binary")
 
