@@ -21,11 +21,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from veilframe.llm.word_cache import WordCache
+from veilframe.llm.id_table import IdTable
 from veilframe.llm.words import FOLD, Words, column, runs, slices, string_buffers
 from veilframe.session import stored
 
-SLICE_BYTES = 3 << 19  # of text encoded at a time
+CUT_ROWS = 500  # documents cut at a time
 PIECE_SCHEMA = "id long, start long, length long, tokens binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -36,15 +36,9 @@ _PLAIN = np.isin(_BYTES, list((string.ascii_letters + string.digits).encode()))
 
 
 @lru_cache(maxsize=1)
-def _words(path: str) -> WordCache:
-    """Encoded words of a tokenizer, as little-endian 32-bit ids."""
+def _known_words(path: str) -> IdTable:
     library = Tokenizer.from_file(path)
-
-    def encode(words: list[bytes]) -> list[bytes]:
-        found = library.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
-
-    return WordCache(encode, most=450_000)
+    return IdTable(lambda words: [x.ids for x in library.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)])
 
 
 def _words_to_encode(texts: pa.Array) -> Words:
@@ -64,7 +58,7 @@ def _words_to_encode(texts: pa.Array) -> Words:
     return runs(FOLD[np.insert(data, at, 32)], offsets + np.searchsorted(at, offsets), ~_SPACE)
 
 
-def encode_texts(texts: pa.Array, cache: WordCache) -> list[bytes]:
+def encode_texts(texts: pa.Array, known: IdTable) -> list[bytes]:
     """Token ids of each text.  Every different word is looked up once; its ids are then copied to all its places."""
     words = _words_to_encode(texts)
     if not len(words.hashes):
@@ -72,15 +66,12 @@ def encode_texts(texts: pa.Array, cache: WordCache) -> list[bytes]:
     code, distinct = pd.factorize(words.hashes)
     place = np.empty(len(distinct), dtype=np.int64)
     place[code] = np.arange(len(code))
-    data = words.data.tobytes()
-    named = [data[a:b] for a, b in zip(words.start[place].tolist(), words.end[place].tolist(), strict=True)]
-    cache.learn(named)
-    known = [cache[w] for w in named]
-    ids, size = np.frombuffer(b"".join(known), dtype="<u4"), np.array([len(x) // 4 for x in known])
-    begin = np.cumsum(size) - size
+    data = memoryview(words.data)
+    named = lambda which: [bytes(data[a:b]) for a, b in zip(words.start[place[which]].tolist(), words.end[place[which]].tolist(), strict=True)]
+    begin, size = known.find(distinct, named)
     sizes = size[code]
     ends = np.concatenate([[0], np.cumsum(sizes)])
-    found = ids[np.arange(ends[-1]) + np.repeat(begin[code] - ends[:-1], sizes)]
+    found = known.ids[np.arange(ends[-1]) + np.repeat(begin[code] - ends[:-1], sizes)]
     bounds = ends[words.first].tolist()
     return [found[a:b].tobytes() for a, b in zip(bounds, bounds[1:], strict=False)]
 
@@ -89,10 +80,10 @@ def encoded_documents(docs: DataFrame, tokenizer_path: str, end_id: int, id_col:
     """(id, part, at, tokens): little-endian 32-bit ids with the end mark, and their place among those of the partition."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, end = _words(tokenizer_path), np.array([end_id], dtype="<u4").tobytes()
+        words, end = _known_words(tokenizer_path), np.array([end_id], dtype="<u4").tobytes()
         part, at = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for base, texts in slices(column(batch, text_col), SLICE_BYTES):
+            for base, texts in slices(column(batch, text_col)):
                 tokens = [ids + end for ids in encode_texts(texts, words)]
                 ends = at + np.cumsum([len(t) // 4 for t in tokens])
                 starts = np.concatenate([[at], ends[:-1]])
@@ -126,9 +117,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = 2048, end
     placed = encoded.join(F.broadcast(bases), "part").select("id", (F.col("base") + F.col("at")).alias("at"), "tokens")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in (b.slice(i, CUT_ROWS) for b in batches for i in range(0, b.num_rows, CUT_ROWS)):
             rows = []
             for doc, at, tokens in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 total = len(tokens) // 4
