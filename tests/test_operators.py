@@ -3,7 +3,8 @@
 import random
 from collections import Counter
 
-from veilframe.operators.heavy_hitters import heavy_hitters
+from veilframe.operators.changes import heavy_users
+from veilframe.operators.components import connected_components
 from veilframe.operators.identity import identity_groups
 from veilframe.operators.serial import with_serial
 
@@ -25,7 +26,7 @@ def test_heavy_hitters_bounds(spark):
     rnd.shuffle(keys)
     n = len(keys)
     df = spark.createDataFrame([(k,) for k in keys], "user_id bigint").repartition(6)
-    got = {r.user_id: r.count_est for r in heavy_hitters(df, "user_id", 0.01, 0.001).collect()}
+    got = {r.user_id: r.changes_est for r in heavy_users(df, 0.01).collect()}
     exact = Counter(keys)
     for k, c in exact.items():
         if c >= 0.01 * n:
@@ -73,3 +74,10 @@ def test_identity_groups_brute_force(spark):
     nodes = {x[0] for x in users} | {x[0] for x in changes}
     edges = [(1, 2), (1, 3), (3, 4), (7, 8), (20, 21), (21, 23), (4, 24)]
     assert got == _union_find(edges, nodes)
+
+
+def test_components_of_a_long_descending_chain_and_a_hub(spark):
+    chain = [1, *range(1000, 1, -1)]
+    links = list(zip(chain, chain[1:], strict=False)) + [(5000, n) for n in range(5001, 5400)]
+    got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert got == {n: 1 for n in range(2, 1001)} | {n: 5000 for n in range(5001, 5400)}

@@ -1,3 +1,3 @@
 """DataFrame operators: vocabulary picks, fakes, rules, the masking projection,
-change-feed operators, identity groups, heavy hitters, dense serials and the
+change-feed operators, identity groups, dense serials and the
 column classifier."""

@@ -98,3 +98,17 @@ def current_users(users: DataFrame, changes: DataFrame) -> DataFrame:
         F.col("u.created_at").alias("created_at"),
         F.col("c.changed_at").alias("updated_at"),
     )
+
+
+def heavy_users(changes: DataFrame, share: float = 0.01, tracked: int = 20_000) -> DataFrame:
+    """(user_id, changes_est): every user with at least ``share`` of the rows, and none with less than half of that.
+
+    One pass keeps at most ``tracked`` counters for each partition; estimates
+    are off by less than 4 / ``tracked`` of all rows.
+    """
+    most = int(2 / share) + 1  # no more users can have half the share
+    top = changes.agg(F.expr(f"approx_top_k(user_id, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("n"))
+    users = top.select("n", F.inline("top"))
+    return users.where(F.col("item").isNotNull() & (F.col("count") >= F.col("n") * F.lit(0.75 * share))).select(
+        F.col("item").alias("user_id"), F.col("count").alias("changes_est")
+    )

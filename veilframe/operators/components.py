@@ -31,7 +31,7 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
-    """``(node, component)`` for every node with a link to another one; the component is its smallest node.
+    """``(node, component)`` for every linked node but the smallest of its component, which names it.
 
     Links may repeat, point either way or lead from a node to itself; links
     with a null end are ignored.  Nodes without links do not appear.

@@ -3,11 +3,9 @@
 Links come from shared normalized attributes.  Instead of emitting all
 pairs of ids that share a value, each value links its ids to the smallest of
 them (a star), so edges grow linearly with the data even when one value is
-held by a third of all rows.  Connected components are then found by min
-label propagation with pointer jumping, each round a few joins and grouped
-minimums, checkpointed to the shared checkpoint folder to cut lineage.  The
-loop runs on the driver only as a count of changed labels per round; rounds
-grow with the logarithm of the longest chain, not with the data.
+held by a third of all rows.  The links are then followed by
+contracting the graph, in rounds that grow with the logarithm of the longest
+chain.
 """
 
 from __future__ import annotations
@@ -17,16 +15,15 @@ from pyspark.sql import functions as F
 
 from veilframe.functions.iban import normalize_iban
 from veilframe.functions.text import normalize_email
-from veilframe.operators.parallel import spread
-from veilframe.session import checkpoint_folder
+from veilframe.operators.components import connected_components
+from veilframe.session import stored
 
 PLACEHOLDER_EMAIL = "noreply@placeholder.test"
-MAX_ROUNDS = 64
 
 
 def attribute_keys(rows: DataFrame, id_col: str) -> DataFrame:
     """(id, key) for each linking attribute of a row: normalized e-mail or IBAN."""
-    norm = spread(rows).select(
+    norm = rows.select(
         F.col(id_col).alias(id_col), normalize_email(F.col("email")).alias("email"), normalize_iban(F.col("iban")).alias("iban")
     )
     rows = norm
@@ -38,53 +35,14 @@ def attribute_keys(rows: DataFrame, id_col: str) -> DataFrame:
     return rows.select(F.col(id_col).alias("id"), F.explode(F.array_compact(keys)).alias("key"))
 
 
-def star_edges(keys: DataFrame) -> DataFrame:
-    """(src, dst) edges in both directions linking each id to the smallest id of its key."""
-    hub = keys.groupBy("key").agg(F.min("id").alias("hub"))
-    spokes = keys.join(hub, on="key").where(F.col("id") != F.col("hub")).select(
-        F.col("id").alias("src"), F.col("hub").alias("dst")
-    ).distinct()
-    return spokes.unionByName(spokes.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(id, label) with label = the smallest id of the node's component.
-
-    Only nodes with an edge take part in the rounds; every other node is its
-    own component and is labeled by a final outer join.
-    """
-    checkpoint_folder(nodes.sparkSession)
-    edges = edges.checkpoint()
-    labels = edges.select(F.col("src").alias("id")).distinct().withColumn("label", F.col("id")).checkpoint()
-    for _ in range(max_rounds):
-        nbr = edges.join(labels.withColumnRenamed("id", "dst"), on="dst").groupBy("src").agg(
-            F.min("label").alias("nbr")
-        )
-        step = labels.join(nbr.withColumnRenamed("src", "id"), on="id", how="left").select(
-            "id", F.least("label", F.coalesce("nbr", "label")).alias("label")
-        )
-        hop = step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.id"), "left").select(
-            F.col("a.id").alias("id"),
-            F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
-        )
-        hop = hop.checkpoint()
-        changed = hop.alias("n").join(labels.alias("o"), on="id").where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = hop
-        if changed == 0:
-            all_nodes = nodes.select("id").distinct()
-            return all_nodes.join(labels, on="id", how="left").select(
-                "id", F.coalesce(F.col("label"), F.col("id")).alias("label")
-            )
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-
-
 def identity_groups(users: DataFrame, changes: DataFrame) -> DataFrame:
     """(id, group_id, group_size) for every id of the table and its change history."""
     after_images = changes.where(F.col("op").isin("I", "U")).select(F.col("user_id").alias("id"), "email", "iban")
     attrs = users.select("id", "email", "iban").unionByName(after_images)
-    checkpoint_folder(users.sparkSession)
-    keys = attribute_keys(attrs, "id").checkpoint()  # read by both the hubs and the spokes
-    nodes = users.select("id").unionByName(changes.select(F.col("user_id").alias("id")))
-    labels = connected_components(nodes, star_edges(keys))
+    keys = stored(attribute_keys(attrs, "id").distinct(), "identity-keys")  # read by both the hubs and the links
+    hubs = keys.groupBy("key").agg(F.min("id").alias("hub"))
+    components = connected_components(keys.join(hubs, "key"), "id", "hub").withColumnRenamed("node", "id")
+    ids = users.select("id").unionByName(changes.select(F.col("user_id").alias("id"))).distinct()
+    labels = ids.join(components, "id", "left").select("id", F.coalesce("component", "id").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, on="label").select("id", F.col("label").alias("group_id"), "group_size")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veilframe.operators import changes as C
-from veilframe.operators.heavy_hitters import heavy_hitters
 from veilframe.sources.tables import read_table
 
 
@@ -41,5 +40,4 @@ def current_users_from_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_changes_per_user(spark: SparkSession, folder: str) -> DataFrame:
     """Users holding at least 1% of the stored change rows, counts within 0.1%."""
-    hh = heavy_hitters(feed(spark, folder), "user_id", support=0.01, error=0.001)
-    return hh.select("user_id", F.col("count_est").alias("changes_est"))
+    return C.heavy_users(feed(spark, folder), share=0.01)

@@ -94,7 +94,7 @@ def record_id(x: Column) -> Column:
     s = F.try_variant_get(v, "$", "string")
     return (
         F.when(kind == "BIGINT", F.try_variant_get(v, "$", "bigint"))
-        .when((kind == "STRING") & s.rlike("^[0-9]+$"), s.try_cast("bigint"))
+        .when((kind == "STRING") & s.rlike(r"^[0-9]+\z"), s.try_cast("bigint"))
     )
 
 
