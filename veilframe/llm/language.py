@@ -97,7 +97,7 @@ def document_frequencies(docs: DataFrame, text_col: str) -> tuple[int, np.ndarra
     return int(held[0]), held
 
 
-def fit_language_model(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", sample: int = 6000, passes: int = 3) -> LanguageModel:
+def fit_language_model(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", sample: int = 4000, passes: int = 3) -> LanguageModel:
     """Learn from the documents that have a text and a language.
 
     The weights and the temperature see about ``sample`` documents, chosen by a
@@ -120,11 +120,13 @@ def fit_language_model(docs: DataFrame, text_col: str = "text", lang_col: str =
             at = np.flatnonzero(counts).astype(np.int32)
             yield pa.RecordBatch.from_arrays([batch.column("lang").slice(i, 1), pa.array([at]), pa.array([counts[at].astype(np.int32)])], ["lang", "slots", "counts"])
 
-    rows = [r for r in drawn.mapInArrow(sparse, "lang string, slots array<int>, counts array<int>").toArrow().to_pylist() if r["slots"]]
-    examples = []
-    for r in rows:
-        at, counts = np.array(r["slots"]), np.array(r["counts"], dtype=float)
-        examples.append((at, SCALE * idf[at] * counts / counts.sum(), languages.index(r["lang"])))
+    rows = drawn.mapInArrow(sparse, "lang string, slots array<int>, counts array<int>").toArrow()
+    truth, examples = rows.column("lang").to_pylist(), []
+    for lang, slots, counts in zip(truth, rows.column("slots"), rows.column("counts"), strict=True):
+        at, held = slots.values.to_numpy(), counts.values.to_numpy()
+        if len(at):
+            examples.append((at, (SCALE * idf[at] * held / held.sum()).astype(np.float32), languages.index(lang)))
+    del rows
     order = np.random.default_rng(7).permutation(len(examples))
     tested, learned = order[: len(order) // 5], order[len(order) // 5 :]
     model = Ftrl(1 << SLOT_BITS, len(languages), alpha=0.1, l1=0.05, l2=0.5)
