@@ -10,7 +10,7 @@ import numpy as np
 class IdTable:
     """Ids of words seen so far, about 40 bytes a word; it starts anew beyond ``most`` words."""
 
-    def __init__(self, encode: Callable[[list[bytes]], list[list[int]]], most: int = 1_500_000):
+    def __init__(self, encode: Callable[[list[bytes]], list[list[int]]], most: int = 600_000):
         self.encode, self.most = encode, most
         self._clear()
 
