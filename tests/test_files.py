@@ -3,8 +3,7 @@
 import json
 from datetime import datetime
 
-from veilframe.sources.json_files import decode_files, file_records, keyless_count
-from pyspark.sql import functions as F
+from veilframe.sources.json_files import decode_files, file_outcomes, file_records, integer_id, parsed_objects
 
 # Records below are made up for the test.
 RECORDS = [
@@ -39,7 +38,7 @@ def _files(spark):
 
 
 def test_encodings_and_readability(spark):
-    got = {r.path: (r.encoding, r.readable, r.objects) for r in decode_files(_files(spark)).collect()}
+    got = {r.path: (r.encoding, r.readable, r.objects) for r in file_outcomes(decode_files(_files(spark))).collect()}
     assert got == {
         "a/utf8.json": ("utf-8", True, 5),
         "a/bom.json": ("utf-8-bom", True, 5),
@@ -70,7 +69,36 @@ def test_same_records_in_every_encoding(spark):
     assert "b/empty.json" not in by_file
 
 
-def test_keyless_count(spark):
-    d = decode_files(_files(spark)).where(F.col("readable"))
-    got = {r.path: r.k for r in d.select("path", keyless_count(F.col("records")).alias("k")).collect()}
-    assert got["a/utf8.json"] == 2 and got["b/empty.json"] == 0
+def _one_file(spark, content: bytes):
+    row = ("x.json", datetime(2025, 1, 2), len(content), bytearray(content))
+    return decode_files(spark.createDataFrame(
+        [row], "path string, modification_time timestamp_ntz, length bigint, content binary"))
+
+
+def test_numbers_keep_their_spelling_and_repeated_keys_their_last_value(spark):
+    # Made-up records with unusual numbers, ids and a repeated key.
+    text = """[{"id": "17\\n", "salary": 85000.50}, {"id": 1, "salary": 1e5, "id": 2},
+               {"id": 99999999999999999999, "salary": {"a": [1.0, true]}, "email": "\\ud800"}]"""
+    got = [(r.id, r.salary, r.email) for r in file_records(_one_file(spark, text.encode())).orderBy("position").collect()]
+    assert got == [(None, "85000.50", None), (2, "1e5", None), (None, '{"a":[1.0,true]}', "\ufffd")]
+
+
+def test_text_after_the_array_makes_a_file_unreadable():
+    # Deliberately broken for the test.
+    for text in ('[{"id": 1}] garbage', '[{"id": 1}][{"id": 2}]', '[{"id": NaN}]', "", '{"id": 1}', "[1]"):
+        assert parsed_objects(text) is None
+    assert parsed_objects(' [{"id": 1}]\n') == [{"id": "1"}]
+
+
+def test_string_ids_are_ascii_digits():
+    assert [integer_id(x) for x in ("17", "007", "-4", "17\n", "\u0661", "", None, 9.5)] == [17, 7] + [None] * 6
+
+
+def test_large_file_keeps_all_records(spark):
+    record = '{"id": 1, "full_name": "' + "x" * 1000 + '"}'
+    files = spark.range(1).selectExpr(
+        "'large.json' path", "timestamp_ntz'2025-01-02' modification_time", "0L length",
+        f"cast(concat('[', repeat('{record},', 139999 + int(id)), '{record}]') as binary) content",
+    )
+    names = decode_files(files).where("position is not null and length(full_name) = 1000")
+    assert names.count() == 140_000

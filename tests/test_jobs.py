@@ -100,12 +100,15 @@ def test_mask_files_commits_runs_and_restarts(spark, folder, scratch):
     first = files.mask_files_job(spark, folder, out)
     masked = _rows(first["masked"])
     records = files.ingest_user_files(spark, folder)
-    assert len(masked) == records.where(F.col("id").isNotNull()).count()
+    usable = records.where(F.col("id").isNotNull())
+    assert sorted((r.path, r.position, r.id) for r in first["masked"].collect()) == sorted(
+        (r.path, r.position, r.id) for r in usable.collect())
+    arrays = spark.read.text(os.path.join(out, "files"), wholetext=True)
+    readable = files.detect_file_encoding(spark, folder).where("readable")
+    assert {r.source for r in arrays.collect()} == {r.path for r in readable.collect()}
     assert first["quarantine"].count() == records.where(F.col("id").isNull()).count()
     again = files.mask_files_job(spark, folder, out)
     assert _rows(again["masked"]) == masked
-    # A run that died before its commit leaves files that are never read.
-    os.makedirs(os.path.join(out, "files", "run=orphan", "source=x"))
-    with open(os.path.join(out, "files", "run=orphan", "source=x", "part-0.txt"), "w") as fh:
-        fh.write('[{"id": 1}]')
+    # A run that died before its commit leaves rows that are never returned.
+    first["masked"].limit(1).write.parquet(os.path.join(out, "masked", "run=orphan"))
     assert _rows(files.committed_mask_files(spark, out)["masked"]) == masked

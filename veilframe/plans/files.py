@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from veilframe.operators.serial import with_serial
-from veilframe.sources.json_files import decode_files, file_records, keyless_count, unreadable_reason
-from veilframe.sources.tables import read_table
+from veilframe.sources.json_files import decode_files, file_outcomes, file_records, unreadable_reason
+from veilframe.sources.tables import is_missing_path, read_table
 
 # Width limits of the keyed target table, in characters (code points).
 WIDTH_LIMITS = {"full_name": 255, "email": 255, "salary": 50}
@@ -19,12 +20,12 @@ def landed_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def detect_file_encoding(spark: SparkSession, folder: str) -> DataFrame:
     """path, encoding, readable, objects for every landed file."""
-    return decode_files(landed_files(spark, folder)).select("path", "encoding", "readable", "objects")
+    return file_outcomes(decode_files(landed_files(spark, folder)))
 
 
 def unreadable_files(spark: SparkSession, folder: str) -> DataFrame:
     """Landed files that give no records, with the reason."""
-    d = decode_files(landed_files(spark, folder))
+    d = file_outcomes(decode_files(landed_files(spark, folder)))
     return d.where(~F.col("readable")).select("path", "encoding", unreadable_reason().alias("reason"))
 
 
@@ -39,32 +40,20 @@ def assign_serial_ids(spark: SparkSession, folder: str) -> DataFrame:
     return with_serial(records, ["path", "position"]).select("path", "position", "serial")
 
 
-# Repeated ids up to this many are broadcast to the records (8 bytes each).
-BROADCAST_DUPLICATES_LIMIT = 2_000_000
-
-
-def record_violations(records: DataFrame, broadcast_limit: int = BROADCAST_DUPLICATES_LIMIT) -> DataFrame:
+def record_violations(records: DataFrame) -> DataFrame:
     """(path, position, id, rule) for each record and width or key rule it breaks.
 
-    Repeated ids are found with a grouped count (partial aggregation keeps a
-    hot id cheap), checkpointed, counted, and joined back to the records:
-    broadcast when there are at most ``broadcast_limit`` of them, so a hot id
-    never concentrates the records in one task; beyond that the shuffle join
-    relies on adaptive execution to split skewed partitions.
+    Repeated ids are found with a grouped count, where partial aggregation
+    keeps a hot id cheap, and joined back to the records; Spark broadcasts
+    them when they are few and splits skewed partitions otherwise.
     """
-    from veilframe.session import checkpoint_folder
-
-    checkpoint_folder(records.sparkSession)
     dup_ids = (
         records.where(F.col("id").isNotNull())
         .groupBy("id")
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") > 1)
         .select("id", F.lit(True).alias("dup"))
-        .checkpoint()
     )
-    if dup_ids.count() <= broadcast_limit:
-        dup_ids = F.broadcast(dup_ids)
     flagged = records.join(dup_ids, on="id", how="left")
     rules = [F.when(F.col("id").isNull(), F.lit("null_id")), F.when(F.col("dup"), F.lit("duplicate_id"))]
     rules += [F.when(F.length(c) > n, F.lit(f"{c}_too_long")) for c, n in WIDTH_LIMITS.items()]
@@ -85,59 +74,59 @@ def check_record_constraints(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedupe_file_records(spark: SparkSession, folder: str) -> DataFrame:
     """One record per id: from the latest file, ties by greater path then position."""
-    files = landed_files(spark, folder).select("path", "modification_time")
-    records = ingest_user_files(spark, folder).where(F.col("id").isNotNull())
-    joined = records.join(files, on="path")
+    records = decode_files(landed_files(spark, folder)).where(F.col("id").isNotNull())
     order = F.struct("modification_time", "path", "position", "full_name", "email", "salary")
-    latest = joined.groupBy("id").agg(F.max(order).alias("r"))
+    latest = records.groupBy("id").agg(F.max(order).alias("r"))
     return latest.select("id", "r.path", "r.position", "r.full_name", "r.email", "r.salary")
 
 
 def file_ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per modification day: files, readable files, records, keyless records, bytes."""
     d = decode_files(landed_files(spark, folder))
-    per_file = d.select(
-        F.to_date("modification_time").alias("day"),
-        "readable",
-        "length",
-        F.coalesce(F.col("objects"), F.lit(0)).alias("objects"),
-        F.when(F.col("readable"), keyless_count(F.col("records"))).otherwise(F.lit(0)).alias("keyless"),
-    )
-    return per_file.groupBy("day").agg(
-        F.count(F.lit(1)).alias("files"),
-        F.count_if("readable").alias("readable_files"),
-        F.sum("objects").cast("bigint").alias("records"),
-        F.sum("keyless").cast("bigint").alias("keyless_records"),
-        F.sum("length").cast("bigint").alias("bytes"),
+    is_file = F.col("position").isNull()
+    return d.groupBy(F.to_date("modification_time").alias("day")).agg(
+        F.count_if(is_file).alias("files"),
+        F.count_if(is_file & F.col("readable")).alias("readable_files"),
+        F.count("position").alias("records"),
+        F.count_if(~is_file & F.col("id").isNull()).alias("keyless_records"),
+        F.sum(F.when(is_file, F.col("length"))).cast("bigint").alias("bytes"),
     )
 
 
 MANIFEST_SCHEMA = "path string, run string"
+MASKED_FILE_SCHEMA = (
+    "path string, position int, id bigint, full_name string, email string, salary string, salary_status string"
+)
 
 
 def _manifest(spark: SparkSession, out: str) -> DataFrame | None:
+    """Paths and runs of the committed files; None before the first commit."""
     try:
         return spark.read.schema(MANIFEST_SCHEMA).json(f"{out}/_manifest")
-    except Exception:
-        return None
+    except AnalysisException as error:
+        if is_missing_path(error):
+            return None
+        raise
 
 
 def mask_files_job(spark: SparkSession, folder: str, out: str) -> dict[str, DataFrame]:
-    """Mask every landed file into one masked JSON array per file under ``out``.
-
-    Each run writes into its own folder ``out/files/run=<id>`` (masked arrays,
-    one file per input file), ``out/rejects/run=<id>`` (unreadable files with
-    the reason) and ``out/quarantine/run=<id>`` (objects without an integer
-    id), and then commits by appending the paths it processed to
-    ``out/_manifest``.  A restart skips the files of committed runs; a run
-    that died before its commit is ignored and its files are processed
-    again.  Returns the masked records of all committed runs read back from
-    the written files, the rejects and the quarantine.
+    """Mask every landed file into one masked JSON array per readable file under ``out``.
+
+    Each run writes into its own folders: ``out/masked/run=<id>`` (the masked
+    records with their position in the input file), ``out/files/run=<id>``
+    (the same records as one JSON array per file, keys in the order of the
+    input), ``out/rejects/run=<id>`` (unreadable files with the reason) and
+    ``out/quarantine/run=<id>`` (objects without an integer id).  It then
+    commits by appending the paths it processed to ``out/_manifest``.  A
+    restart skips the files of committed runs; a run that died before its
+    commit is ignored and its files are processed again.  Returns the masked
+    records, the rejects and the quarantine of all committed runs.
     """
     import uuid
 
     from veilframe.operators.mapping import mask_frame
     from veilframe.plans.context import masking_context
+    from veilframe.session import stored
     from veilframe.sources import exports
 
     ctx = masking_context(spark, folder, "user_files")
@@ -148,57 +137,47 @@ def mask_files_job(spark: SparkSession, folder: str, out: str) -> dict[str, Data
         if files.select("path").isEmpty():
             return committed_mask_files(spark, out)
     run = uuid.uuid4().hex[:12]
-    from veilframe.session import checkpoint_folder
-
-    checkpoint_folder(spark)
-    # Rejects, quarantine and masked output all read the decoded files: decode once.
-    decoded = decode_files(files).select("path", "encoding", "readable", "records").checkpoint()
-    decoded.where(~F.col("readable")).select("path", unreadable_reason().alias("reason")).write.parquet(
+    decoded = stored(decode_files(files), "decoded_files")
+    outcomes = file_outcomes(decoded)
+    outcomes.where(~F.col("readable")).select("path", unreadable_reason().alias("reason")).write.parquet(
         f"{out}/rejects/run={run}"
     )
-    records = file_records(decoded)
+    records = decoded.where("position is not null")
     records.where(F.col("id").isNull()).select("path", "position", F.lit("no integer id").alias("reason")).write.parquet(
         f"{out}/quarantine/run={run}"
     )
     masked = mask_frame(records.where(F.col("id").isNotNull()), ctx.rules, ctx.vocab, keep_source=True)
     columns = ["id", "full_name", "email", "salary", "salary_status"]
-    exports.write_json_arrays(masked.withColumnRenamed("path", "source"), "source", "position", columns,
-                              f"{out}/files/run={run}")
-    files.select("path", F.lit(run).alias("run")).write.mode("append").json(f"{out}/_manifest")
+    masked.select("path", "position", *columns, "keys").write.parquet(f"{out}/masked/run={run}")
+    written = spark.read.schema(f"{MASKED_FILE_SCHEMA}, keys array<string>").parquet(f"{out}/masked/run={run}")
+    # A readable file without any usable record still gets its (empty) array.
+    readable = outcomes.where("readable").select("path")
+    exports.write_json_arrays(
+        written.unionByName(readable, allowMissingColumns=True).withColumnRenamed("path", "source"),
+        "source", "position", columns, f"{out}/files/run={run}",
+        key_order=F.concat("keys", F.array(F.lit("salary_status"))),
+    )
+    outcomes.select("path", F.lit(run).alias("run")).write.mode("append").json(f"{out}/_manifest")
     return committed_mask_files(spark, out)
 
 
 def committed_mask_files(spark: SparkSession, out: str) -> dict[str, DataFrame]:
     """Masked records, rejects and quarantine of the committed runs under ``out``."""
-    from veilframe.sources import exports
+    runs = _manifest(spark, out).select("run").distinct()
+
+    def committed(kind: str, schema: str) -> DataFrame:
+        rows = spark.read.schema(f"{schema}, run string").parquet(f"{out}/{kind}")
+        return rows.join(runs, "run", "left_semi").drop("run")
 
-    runs = sorted({r["run"] for r in _manifest(spark, out).select("run").distinct().collect()})
-    types = {"id": "bigint", "full_name": "string", "email": "string", "salary": "string", "salary_status": "string"}
-    masked_paths = [f"{out}/files/run={r}" for r in runs if _has_files(spark, f"{out}/files/run={r}")]
-    if masked_paths:
-        back = exports.read_json_arrays(spark, masked_paths, "source", types).withColumnRenamed("source", "path")
-    else:
-        back = spark.createDataFrame([], "path string, position int, " + ", ".join(f"{k} {v}" for k, v in types.items()))
     return {
-        "masked": back,
-        "rejects": spark.read.schema("path string, reason string").parquet(*[f"{out}/rejects/run={r}" for r in runs]),
-        "quarantine": spark.read.schema("path string, position int, reason string").parquet(
-            *[f"{out}/quarantine/run={r}" for r in runs]
-        ),
+        "masked": committed("masked", MASKED_FILE_SCHEMA),
+        "rejects": committed("rejects", "path string, reason string"),
+        "quarantine": committed("quarantine", "path string, position int, reason string"),
     }
 
 
-def _has_files(spark: SparkSession, path: str) -> bool:
-    """True when a run wrote at least one masked file (a run may find nothing new)."""
-    try:
-        spark.read.text(path).limit(1).collect()
-        return True
-    except Exception:
-        return False
-
-
 def mask_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Masked records of every landed JSON file, written as one JSON array per file and read back."""
+    """Masked records of every landed JSON file with their position in it; each file is also written as a masked array."""
     from veilframe.session import work_folder
 
     out = work_folder(spark, "masked_files")

@@ -1,124 +1,175 @@
 """Landed JSON export files: encoding detection, decoding and record extraction.
 
 Files arrive as rows (path, modification_time, length, content) with the
-whole file as bytes.  Each file is decided alone and decoded in the JVM:
+whole file as bytes.  Each file is decided alone:
 
 * content starting with EF BB BF whose rest is valid UTF-8 is 'utf-8-bom';
 * otherwise valid UTF-8 is 'utf-8';
-* otherwise, when no byte is one of the five Windows-1252 does not define,
-  'windows-1252': decoded as ISO-8859-1 and the 0x80-0x9F range translated
-  to the Windows-1252 characters;
+* otherwise, when every byte is a character of Windows-1252, 'windows-1252';
 * otherwise the encoding is null and the file is unreadable.
 
-The decoded text is parsed once with ``try_parse_json`` into a VARIANT; a
-file is readable when it is one JSON array whose elements are all objects.
-Records are the exploded array elements.  A whole file is one row, so work
-spreads by file; a single file must stay below the VARIANT size limit
-(16 MiB), far above an export of a few hundred records.
+A file is readable when its whole text is one JSON array of objects.  Numbers
+keep the spelling they have in the file, and of a key repeated within one
+object the last value counts.
+
+``decode_files`` reads every file once and returns its outcome and its records
+in one table; ``file_outcomes`` and ``file_records`` pick one of the two.  A
+file is parsed within one task, so the work spreads by file.
 """
 
 from __future__ import annotations
 
+import json
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
+
+UTF8_BOM = b"\xef\xbb\xbf"
+RECORD_KEYS = ("id", "full_name", "email", "salary")
+ROWS_PER_BATCH = 10_000
+BIGINT_RANGE = range(-(1 << 63), 1 << 63)
+
+DECODED_COLUMNS = (
+    T.StructType()
+    .add("encoding", "string")
+    .add("readable", "boolean")
+    .add("objects", "integer")
+    .add("position", "integer")
+    .add("id", "long")
+    .add("full_name", "string")
+    .add("email", "string")
+    .add("salary", "string")
+    .add("keys", T.ArrayType(T.StringType()))
+)
+
+
+class Number(str):
+    """A JSON number as written in the file."""
+
+
+def decoded_text(content: bytes) -> tuple[str | None, str | None]:
+    """(encoding, text) of a file's bytes; both None when no supported encoding fits."""
+    marked = content.startswith(UTF8_BOM)
+    for encoding, codec, data in (
+        ("utf-8-bom", "utf-8", content[len(UTF8_BOM):] if marked else None),
+        ("utf-8", "utf-8", content),
+        ("windows-1252", "cp1252", content),
+    ):
+        try:
+            if data is not None:
+                return encoding, data.decode(codec)
+        except UnicodeDecodeError:
+            continue
+    return None, None
 
-from veilframe.operators.parallel import spread
-
-UTF8_BOM_HEX = "EFBBBF"
-# Bytes Windows-1252 leaves undefined.
-CP1252_UNDEFINED = (0x81, 0x8D, 0x8F, 0x90, 0x9D)
 
+def _not_json(constant: str):
+    raise ValueError(f"{constant} is not JSON")
 
-def _cp1252_high_range() -> tuple[str, str]:
-    """(ISO-8859-1 characters, Windows-1252 characters) for bytes 0x80-0x9F."""
-    src, dst = [], []
-    for b in range(0x80, 0xA0):
-        if b in CP1252_UNDEFINED:
-            continue
-        src.append(chr(b))
-        dst.append(bytes([b]).decode("cp1252"))
-    return "".join(src), "".join(dst)
 
+def parsed_objects(text: str) -> list[dict] | None:
+    """The objects of a JSON array text, or None when the text is anything else."""
+    try:
+        found = json.loads(text, parse_int=Number, parse_float=Number, parse_constant=_not_json)
+    except (ValueError, RecursionError):
+        return None
+    if isinstance(found, list) and all(isinstance(x, dict) for x in found):
+        return found
+    return None
 
-def _undefined_class() -> str:
-    return "[" + "".join(f"\\x{b:02x}" for b in CP1252_UNDEFINED) + "]"
 
+def integer_id(value) -> int | None:
+    """A JSON integer, or a string of ASCII digits, that fits a bigint; anything else is None."""
+    pattern = r"-?[0-9]+" if isinstance(value, Number) else r"[0-9]+"
+    if not isinstance(value, str) or not re.fullmatch(pattern, value):
+        return None
+    digits = value.lstrip("-").lstrip("0") or "0"
+    if len(digits) > 19:
+        return None
+    number = -int(digits) if value.startswith("-") else int(digits)
+    return number if number in BIGINT_RANGE else None
 
-def encoding_of(content: Column) -> Column:
-    has_bom = F.hex(F.substring(content, 1, 3)) == F.lit(UTF8_BOM_HEX)
-    rest = F.substring(content, 4, 1 << 30)
-    latin1 = F.decode(content, "ISO-8859-1")
-    return (
-        F.when(has_bom & F.is_valid_utf8(rest.cast("string")), F.lit("utf-8-bom"))
-        .when(F.is_valid_utf8(content.cast("string")), F.lit("utf-8"))
-        .when(~latin1.rlike(_undefined_class()), F.lit("windows-1252"))
-    )
 
+def _json_text(value) -> str:
+    if isinstance(value, Number):
+        return str(value)
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{_json_text(k)}:{_json_text(v)}" for k, v in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_json_text, value)) + "]"
+    return json.dumps(value, ensure_ascii=False)
 
-def decoded_text(content: Column, encoding: Column) -> Column:
-    src, dst = _cp1252_high_range()
-    return (
-        F.when(encoding == "utf-8-bom", F.substring(content, 4, 1 << 30).cast("string"))
-        .when(encoding == "utf-8", content.cast("string"))
-        .when(encoding == "windows-1252", F.translate(F.decode(content, "ISO-8859-1"), src, dst))
-    )
 
+def text_value(value) -> str | None:
+    """A string's characters, a number as written, other values as JSON text; null stays null.
 
-def _is_object(x: Column) -> Column:
-    return F.schema_of_variant(x).startswith("OBJECT")
+    Half a surrogate pair, which no UTF-8 text can hold, becomes U+FFFD.
+    """
+    if value is None:
+        return None
+    text = str(value) if isinstance(value, str) else _json_text(value)
+    return re.sub("[\ud800-\udfff]", "\ufffd", text)
+
+
+def _file_rows(file: dict) -> Iterator[dict]:
+    encoding, text = decoded_text(file.pop("content") or b"")
+    objects = None if text is None else parsed_objects(text)
+    readable = objects is not None
+    file |= {"encoding": encoding, "readable": readable}
+    yield file | {"objects": len(objects) if readable else None}
+    for position, record in enumerate(objects or [], 1):
+        present = [k for k in record if k in RECORD_KEYS]
+        yield file | {
+            "position": position,
+            "id": integer_id(record.get("id")),
+            **{k: text_value(record.get(k)) for k in RECORD_KEYS[1:]},
+            "keys": present + [k for k in RECORD_KEYS if k not in record],
+        }
 
 
 def decode_files(files: DataFrame) -> DataFrame:
-    """Adds encoding, text, records (array<variant>, null if unreadable), readable, objects."""
-    enc = encoding_of(F.col("content"))
-    out = spread(files).withColumn("encoding", enc).withColumn("text", decoded_text(F.col("content"), F.col("encoding")))
-    arr = F.try_variant_get(F.try_parse_json(F.col("text")), "$", "array<variant>")
-    out = out.withColumn("records", arr)
-    readable = F.col("records").isNotNull() & F.forall(F.col("records"), _is_object)
-    out = out.withColumn("readable", F.coalesce(readable, F.lit(False)))
-    return out.withColumn(
-        "records", F.when(F.col("readable"), F.col("records"))
-    ).withColumn("objects", F.when(F.col("readable"), F.size("records")).cast("int"))
+    """One row per file (``position`` null) and one per object of a readable file.
 
+    File rows carry encoding, readable and objects (the array's length, null if
+    unreadable).  Record rows carry position (from 1), the typed values and
+    ``keys``, the record's keys in the order of the file, missing ones last.
+    A file without content counts as empty, which is not a JSON array.
+    """
+    files = files.select("path", "modification_time", "length", "content")
+    schema = T.StructType(files.drop("content").schema.fields + DECODED_COLUMNS.fields)
 
-def unreadable_reason() -> Column:
-    return F.when(F.col("encoding").isNull(), F.lit("undecodable bytes")).otherwise(
-        F.lit("not a JSON array of objects")
-    )
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = pa.schema([f for f in batch.schema if f.name != "content"] + list(to_arrow_schema(DECODED_COLUMNS)))
+            for i in range(batch.num_rows):
+                rows = []
+                for row in _file_rows(batch.slice(i, 1).to_pylist()[0]):
+                    rows.append(row)
+                    if len(rows) == ROWS_PER_BATCH:
+                        yield pa.RecordBatch.from_pylist(rows, schema=out)
+                        rows = []
+                if rows:
+                    yield pa.RecordBatch.from_pylist(rows, schema=out)
 
+    return files.mapInArrow(decode, schema)
 
-def record_id(x: Column) -> Column:
-    """A JSON integer, or a string of ASCII digits, as bigint; anything else null."""
-    v = F.try_variant_get(x, "$.id", "variant")
-    kind = F.schema_of_variant(v)
-    s = F.try_variant_get(v, "$", "string")
-    return (
-        F.when(kind == "BIGINT", F.try_variant_get(v, "$", "bigint"))
-        .when((kind == "STRING") & s.rlike(r"^[0-9]+\z"), s.try_cast("bigint"))
-    )
 
+def file_outcomes(decoded: DataFrame) -> DataFrame:
+    """path, encoding, readable and objects of every decoded file."""
+    return decoded.where("position is null").select("path", "encoding", "readable", "objects")
 
-def record_text(x: Column, key: str) -> Column:
-    return F.try_variant_get(x, f"$.{key}", "string")
 
+def file_records(decoded: DataFrame) -> DataFrame:
+    """One row per object of a readable file: path, position (1-based) and the typed values."""
+    return decoded.where("position is not null").select("path", "position", *RECORD_KEYS)
 
-def file_records(decoded: DataFrame, keys=("full_name", "email", "salary")) -> DataFrame:
-    """One row per object of a readable file: path, position (1-based), id, text keys.
 
-    The outer explode keeps the optimizer from inferring a filter on
-    ``records`` that it would push below the spread, which would parse every
-    file twice and the first time in the scan task; empty and unreadable
-    files are dropped on the generated position instead.
-    """
-    exploded = decoded.select("path", F.posexplode_outer("records").alias("pos", "x")).where(F.col("pos").isNotNull())
-    return exploded.select(
-        "path",
-        (F.col("pos") + 1).cast("int").alias("position"),
-        record_id(F.col("x")).alias("id"),
-        *[record_text(F.col("x"), k).alias(k) for k in keys],
+def unreadable_reason() -> Column:
+    return F.when(F.col("encoding").isNull(), F.lit("undecodable bytes")).otherwise(
+        F.lit("not a JSON array of objects")
     )
-
-
-def keyless_count(records: Column) -> Column:
-    """Objects of a decoded file whose id is null, counted without exploding."""
-    return F.size(F.filter(records, lambda x: record_id(x).isNull()))

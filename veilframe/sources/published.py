@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from veilframe.sources.tables import is_missing_path
+
 COMMIT_SCHEMA = "version string, kind string, batch_id string, rows bigint, committed_at timestamp_ntz"
 
 
@@ -34,8 +36,10 @@ def commits(spark: SparkSession, target: str) -> DataFrame:
     """The commit log of a table (empty when the table does not exist)."""
     try:
         return spark.read.schema(COMMIT_SCHEMA).json(_commits_path(target))
-    except AnalysisException:
-        return spark.createDataFrame([], COMMIT_SCHEMA)
+    except AnalysisException as error:
+        if is_missing_path(error):
+            return spark.createDataFrame([], COMMIT_SCHEMA)
+        raise
 
 
 def _live_commits(spark: SparkSession, target: str) -> list:
@@ -129,8 +133,10 @@ def read_progress(spark: SparkSession, target: str, name: str):
     """The latest value recorded under ``name`` for the table, or None."""
     try:
         df = spark.read.schema(PROGRESS_SCHEMA).options(**_MICROS).json(_progress_path(target))
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if is_missing_path(error):
+            return None
+        raise
     row = df.where(F.col("name") == name).agg(F.max("value").alias("v")).collect()[0]
     return row["v"]
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 # Tables of the masking data set.
 MASKING_TABLES = ("users_raw", "user_changes", "user_files", "workbook_files", "mask_rules", "fake_vocab")
@@ -15,3 +16,8 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One Parquet table ``<folder>/<name>.parquet``; scans prune and push down."""
     return spark.read.parquet(table_path(folder, name))
+
+
+def is_missing_path(error: AnalysisException) -> bool:
+    """True when a read failed because its path does not exist, and for no other reason."""
+    return error.getCondition() == "PATH_NOT_FOUND"
