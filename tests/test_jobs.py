@@ -31,20 +31,22 @@ def test_upsert_equals_masked_current_users(spark, folder):
     assert _rows(got) == _rows(want)
 
 
-def test_merge_paths_agree_and_reapply_is_a_no_op(spark, folder, scratch):
+def test_merge_applies_each_change_once(spark, folder, scratch):
     target = os.path.join(scratch, "state")
     changes = read_table(spark, folder, "user_changes")
-    assert jobs.upsert_masked_job(spark, folder, target, changes) == changes.count()
+    users = changes.where("user_id is not null").select("user_id").distinct().count()
+    assert jobs.upsert_masked_job(spark, folder, target, changes) == users
     once = _rows(published.read_published(spark, target))
     assert jobs.upsert_masked_job(spark, folder, target, changes) == 0
     assert _rows(published.read_published(spark, target)) == once
-    # Re-applying the same changes without the progress mark changes nothing either.
-    state = published.read_published(spark, target)
-    again = jobs.merge_state(state, jobs.masked_change_state(spark, folder, changes))
-    assert _rows(again) == _rows(state)
-    state = published.read_published(spark, target)
-    upd = jobs.masked_change_state(spark, folder, changes)
-    assert _rows(jobs.merge_state(state, upd, 0)) == _rows(jobs.merge_state(state, upd))
+    # A later change that arrives with the ingestion time of the last one applied.
+    last = changes.orderBy(F.desc("ingested_at"), "change_id").limit(1)
+    late = last.withColumn("change_id", F.lit(10**12)).withColumn("changed_at", F.expr("changed_at + interval 900 days"))
+    late = late.withColumn("op", F.lit("D")).checkpoint()
+    assert jobs.upsert_masked_job(spark, folder, target, changes.unionByName(late)) == 1
+    user = late.first().user_id
+    assert [r.op for r in published.read_published(spark, target).where(F.col("id") == user).collect()] == ["D"]
+    assert jobs.upsert_masked_job(spark, folder, target, changes.unionByName(late)) == 0
 
 
 def test_mask_table_rerun_and_counts(spark, folder, scratch):

@@ -107,14 +107,17 @@ def test_per_row_locale_join_path_equals_inline(spark, setup):
     assert us and all(r[3].split(", ")[-1].split(" ")[-1].isdigit() for r in us)
 
 
-def test_spread_only_when_fewer_partitions_than_slots(spark):
-    from veilframe.operators.parallel import spread
-
-    slots = spark.sparkContext.defaultParallelism
-    one = spark.range(0, 100, 1, 1)
-    many = spark.range(0, 100, 1, slots)
-    assert spread(one).rdd.getNumPartitions() == slots
-    assert spread(many) is many
+def test_tables_are_spread_when_the_session_says_so(spark, sf0001):
+    from veilframe.sources.tables import READ_PARTITIONS, read_table
+
+    plain = read_table(spark, sf0001, "users_raw")
+    spark.conf.set(READ_PARTITIONS, "7")
+    try:
+        spread = read_table(spark, sf0001, "users_raw")
+    finally:
+        spark.conf.unset(READ_PARTITIONS)
+    assert spread.rdd.getNumPartitions() == 7
+    assert sorted(spread.collect()) == sorted(plain.collect())
 
 
 # Generated rows are invented text, not real people.

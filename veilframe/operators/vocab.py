@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from veilframe.functions.fold import fold_ascii
 from veilframe.functions.hashing import keyed_hash, pick_index
-from veilframe.operators.parallel import spread
 
 LOCALES = ("de_DE", "en_US")
 DEFAULT_LOCALE = "de_DE"
@@ -140,7 +139,6 @@ def with_picks(
     locales=LOCALES,
 ) -> DataFrame:
     """Add one column per distinct pick, named ``pick.column_name``."""
-    df = spread(df)
     unique = list(dict.fromkeys(picks))
     if vocab.inline:
         cols = {}
