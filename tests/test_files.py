@@ -1,8 +1,9 @@
 """Landed JSON files: encodings, readability and records against a Python decoder."""
 
 import json
-from datetime import datetime
+from datetime import date, datetime
 
+from veilframe.plans import files
 from veilframe.sources.json_files import decode_files, file_outcomes, file_records, integer_id, parsed_objects
 
 # Records below are made up for the test.
@@ -102,3 +103,16 @@ def test_large_file_keeps_all_records(spark):
     )
     names = decode_files(files).where("position is not null and length(full_name) = 1000")
     assert names.count() == 140_000
+
+
+def test_summary_and_unreadable_files(spark, scratch):
+    landed = _files(spark)
+    landed.write.parquet(f"{scratch}/user_files.parquet")
+    size = sum(r.length for r in landed.collect())
+    assert [tuple(r) for r in files.file_ingest_summary(spark, scratch).collect()] == [(date(2025, 1, 2), 9, 5, 20, 8, size)]
+    assert {(r.path, r.reason) for r in files.unreadable_files(spark, scratch).collect()} == {
+        ("b/cut.json", "not a JSON array of objects"),
+        ("b/object.json", "not a JSON array of objects"),
+        ("b/mixed.json", "not a JSON array of objects"),
+        ("b/undecodable.json", "undecodable bytes"),
+    }
