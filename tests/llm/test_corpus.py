@@ -131,6 +131,21 @@ def test_personal_data_positions(spark):
     assert not any(found[i]["spans"] for i in (2, 3, 4))
 
 
+def test_personal_data_beside_other_numbers(spark):
+    # Made-up personal data.
+    texts = {
+        "😀 call +1 (826) 555-4081 190.137.223.204 now": "😀 call [phone] [ip] now",
+        "+49 30 12345678 4111 1111 1111 1111, +1 826 555 4081 2024-01-01": "[phone] [card], [phone] 2024-01-01",
+        "4111111111111111 5500000000000004 or 4111 1111 1111 1111 5500 0000 0000 0004": "[card] [card] or [card] [card]",
+        "1234567812345678 4111111111111111 9": "1234567812345678 [card] 9",
+        "phone 555-123-4567 190.137.223.204": "phone [number] [ip]",
+        'token = "a1b4111111111111111c9d0e1f2a3b4c5d6e7f80" end': 'token = "[secret]" end',
+        "order 20240101 12345678": "order 20240101 12345678",
+    }
+    found = find_personal_data(spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert {r["text"]: r["clean"] for r in found.withColumn("clean", redacted(F.col("text"), F.col("spans"))).collect()} == texts
+
+
 def test_main_text_of_pages(spark):
     tree = trained_tree()
     for page in EXAMPLES:

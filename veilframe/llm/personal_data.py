@@ -1,8 +1,9 @@
 """Finding and redacting personal data: fixed patterns, and boosted trees for what they miss.
 
 Everything runs as DataFrame functions.  The fixed patterns (e-mail, IP, card
-and phone numbers, each with its validity check) always count.  Beyond them,
-high-recall generators propose spans that may overlap; each gets features of
+and phone numbers, each with its validity check) always count.  They read
+numbers that stand side by side as one, so cards and phones are also looked for
+number by number.  Beyond them, high-recall generators propose spans that may overlap; each gets features of
 its format and of the text before it, and gradient-boosted trees score it.
 The trees are evaluated as SQL expressions inside the row, so no text is
 shuffled.  A generator's spans count when their score passes a threshold that
@@ -33,12 +34,25 @@ PATTERNS = {
 }
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 
-# Generators of further spans, tried in this order where two overlap.
-GENERATORS = {
-    "secret": r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*+[0-9])[A-Za-z0-9_/+-]{20,}+",
-    "account": r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+",
-    "number": r"(?<![0-9A-Za-z.])\(?[0-9](?:[\x20()./-]{0,2}+[0-9]){6,}+",
-}
+# An IP address after another number does not belong to that number.
+NO_IP = r"(?!(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.?[0-9]))"
+
+# Cards and phones among other numbers, as group 1.  What is outside the look-ahead is
+# passed over before the next search, so that a match may begin at any group of digits.
+SINGLE = (
+    ("card", r"(?<![0-9])(?=([0-9]{13,19}(?![0-9])|[2-6][0-9]{3}([\x20-])[0-9]{4}\2[0-9]{4}\2[0-9]{4}(?![0-9])|3[0-9]{3}([\x20-])[0-9]{6}\3[0-9]{4,5}(?![0-9])))[0-9]++"),
+    ("card", r"(?<![0-9])(?=([2-6][0-9]{3}([\x20-])[0-9]{4}\2[0-9]{4}\2(?:[0-9]{4}\2)?[0-9]{1,3}(?![0-9])))[0-9]++"),
+    # Country code 1 has eleven digits in all; other numbers end with a group of digits, after 15 at most.
+    ("phone", rf"(?=(\+(?:1(?:[\x20().-]{{0,3}}+{NO_IP}[0-9]){{10}}|[0-9](?:[\x20().-]{{0,3}}+{NO_IP}[0-9]){{8,14}})(?![0-9])))\+"),
+)
+
+# Generators of further spans, tried in this order where one holds another.
+GENERATORS = (
+    ("secret", r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*+[0-9])[A-Za-z0-9_/+-]{20,}+"),
+    ("account", r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+"),
+    ("number", rf"(?<![0-9A-Za-z.])\(?[0-9](?:[\x20()./-]{{0,2}}+{NO_IP}[0-9]){{6,}}+"),
+    ("number", r"(?<![0-9A-Za-z.])(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])(?:[0-9]{3}[\x20.-]|[0-9]{2}-)[0-9]{4}(?![0-9])"),
+)
 FEATURES = ("length", "digits", "capitals", "separators", "groups", "letters_within", "named_secret", "named_contact", "named_other", "assigned")
 SECRET_WORDS = r"(?i)(?:token|secret|passw(?:or)?d|api.?key|access.?key|credential)\W*$"
 CONTACT_WORDS = r"(?i)(?:phone|tel|mobile|cell|call|fax|ssn|social security|iban|account|konto)\W*(?:no|nr|number)?\W*$"
@@ -62,9 +76,14 @@ CHECKS = {
 }
 
 
-def _spans(text: Column, kind: str, pattern: str) -> Column:
-    """All matches of a pattern, leftmost first: kind, start, end (exclusive), match and the text just before it."""
-    found = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
+def _spans(text: Column, kind: str, pattern: str, group: int = 0) -> Column:
+    """All matches of a pattern, leftmost first: kind, start, end (exclusive), match and the text just before it.
+
+    With ``group``, that group is the match; it begins where the pattern does and may go beyond its end.
+    """
+    every = lambda k: F.regexp_extract_all(text, F.lit(pattern), F.lit(k))
+    passed = [every(0).alias("passed")] if group else []
+    found = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), every(group).alias("match"), *passed)
     found = F.filter(found, lambda x: x["match"].isNotNull())
     empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<kind:string,start:int,end:int,match:string,before:string>>").alias("spans"))
 
@@ -72,15 +91,16 @@ def _spans(text: Column, kind: str, pattern: str) -> Column:
         start = seen["at"] + F.length(x["gap"])
         end = start + F.length(x["match"])
         span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), x["match"].alias("match"), F.right(x["gap"], F.lit(CONTEXT)).alias("before"))
-        return F.struct(end.alias("at"), F.concat(seen["spans"], F.array(span)).alias("spans"))
+        at = start + F.length(x["passed"]) if group else end
+        return F.struct(at.alias("at"), F.concat(seen["spans"], F.array(span)).alias("spans"))
 
     return F.aggregate(found, empty, add, lambda seen: seen["spans"])
 
 
-def _valid(text: Column, kind: str) -> Column:
-    """The matches of a fixed pattern that pass its check."""
+def _valid(text: Column, kind: str, pattern: str, group: int = 0) -> Column:
+    """The matches of a pattern that pass the check of their kind."""
     check = CHECKS[kind]
-    return F.filter(_spans(text, kind, PATTERNS[kind]), lambda x: check(x["match"]))
+    return F.filter(_spans(text, kind, pattern, group), lambda x: check(x["match"]))
 
 
 def _features(match: Column, before: Column) -> list[Column]:
@@ -166,8 +186,8 @@ def fit_span_scorer(examples: DataFrame, precision: float = 0.99) -> tuple[Calla
     return score, threshold
 
 
-def _apart(a: Column, b: Column) -> Column:
-    return (a["end"] <= b["start"]) | (b["end"] <= a["start"])
+def _within(a: Column, b: Column) -> Column:
+    return (b["start"] <= a["start"]) & (a["end"] <= b["end"])
 
 
 def find_personal_data(docs: DataFrame, text_col: str = "text", precision: float = 0.99) -> DataFrame:
@@ -175,7 +195,9 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", precision: float
 
     ``base_spans`` are the valid matches of the fixed patterns, by kind in the
     order of PATTERNS, then by start; those of different kinds may overlap.
-    ``spans`` adds, by kind and start, what the trees find apart from them.
+    ``spans`` adds cards and phones that stand beside other numbers, then what
+    the trees find; a span is left out only if an earlier one holds all of it,
+    so spans may overlap.
     A null or empty text has no spans.  Names that are taken get underscores
     appended.
     """
@@ -186,7 +208,7 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", precision: float
     digit = text.rlike("[0-9]")
     base, more, row, both = (free_name(docs, f"{x} found") for x in ("base", "more", "digits", "all"))
     found = docs.withColumn(row, digit)
-    base_spans = [F.when(has.get(kind, F.col(row)), _valid(text, kind)).otherwise(none) for kind in PATTERNS]
+    base_spans = [F.when(has.get(kind, F.col(row)), _valid(text, kind, pattern)).otherwise(none) for kind, pattern in PATTERNS.items()]
     found = found.withColumn(base, F.concat(*base_spans))
 
     def good(x: Column) -> Column:
@@ -194,11 +216,12 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", precision: float
         return F.transform(F.array(features), lambda f: score(lambda name: f[name]) >= threshold)[0]
 
     def add(kept: Column, x: Column) -> Column:
-        return F.when(F.forall(kept, lambda k: _apart(k, x)), F.concat(kept, F.array(x))).otherwise(kept)
+        return F.when(F.exists(kept, lambda k: _within(x, k)), kept).otherwise(F.concat(kept, F.array(x)))
 
-    proposed = F.concat(*(_spans(text, k, p) for k, p in GENERATORS.items()))
-    free = F.filter(proposed, lambda x: F.forall(F.col(base), lambda b: _apart(b, x)))
-    found = found.withColumn(more, F.when(F.col(row), F.aggregate(F.filter(free, good), none, add)).otherwise(none))
+    new = lambda spans: F.filter(spans, lambda x: ~F.exists(F.col(base), lambda b: _within(x, b)))
+    single = F.concat(*(F.when(has.get(kind, F.lit(True)), _valid(text, kind, pattern, 1)).otherwise(none) for kind, pattern in SINGLE))
+    proposed = F.concat(*(_spans(text, kind, pattern) for kind, pattern in GENERATORS))
+    found = found.withColumn(more, F.when(F.col(row), F.aggregate(F.concat(new(single), F.filter(new(proposed), good)), none, add)).otherwise(none))
     bare = lambda spans: F.transform(spans, lambda x: F.struct(x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end")))
     return found.withColumns({free_name(docs, "base_spans"): bare(F.col(base)), free_name(docs, "spans"): bare(F.concat(base, more))}).drop(row, base, more)
 
