@@ -156,6 +156,15 @@ def test_main_text_of_pages(spark):
     assert [r["text"] for r in found] == ["A & b\nOne two three", "", ""]
 
 
+def test_wrappers_named_like_furniture_keep_the_article():
+    tree = trained_tree()
+    article = "<article><h1>Storm</h1><p>Trains run again.</p><div class=comments><article>Nice</article></div></article>"
+    for start, end in (("<div class=has-sidebar>", "</div>"), ("<div id=search-page>", "</div>"), ("<form>", "</form>")):
+        assert main_text(f"{start}<nav>Menu</nav>{article}{end}", tree) == "Storm\nTrains run again."
+    for start, end in (("<aside>", "</aside>"), ("<div class=related>", "</div>"), ("<div hidden>", "</div>")):
+        assert main_text(f"{start}{article}{end}", tree) == ""
+
+
 def test_languages_of_unseen_texts(spark):
     words = {"en": "the of and that with this from have were which", "de": "der die und nicht eine mit auf für über sich", "fr": "le la les des est une dans pour avec être"}
     draw = random.Random(4)

@@ -30,12 +30,20 @@ SILENT = frozenset("script style title textarea noscript template svg math ifram
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CONTENT = frozenset("article main".split())
 FURNITURE = frozenset("nav aside footer form dialog menu fieldset head".split())
-# Words in class, id or role that mark furniture.
+# Words in class, id or role that mark furniture; has-sidebar and the like tell what else the page has.
 FURNITURE_NAMES = re.compile(
-    r"(?i)(?<![a-z])(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|promo(?:tion)?s?|banner|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|newsletter|subscribe|signup|login|"
+    r"(?i)(?<![a-z])(?<!\bhas[-_])(?<!\bwith[-_])(?<!\bno[-_])(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|promo(?:tion)?s?|banner|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|newsletter|subscribe|signup|login|"
     r"comments?|disqus|repl(?:y|ies)|respond|sidebar|side-?bar|widgets?|related|recommended|teasers?|trending|menu|nav|navbar|navigation|breadcrumbs?|share|sharing|social|footer|masthead|toolbar|search|"
     r"pagination|pager|complementary|contentinfo|dialog|disclaimer|tags)(?![a-z])"
 )
+# Furniture whose articles are not the page's own; an article or main element in other furniture is.
+ASIDES = FURNITURE - {"form", "fieldset"}
+ASIDE_NAMES = re.compile(
+    r"(?i)(?<![a-z])(?<!\bhas[-_])(?<!\bwith[-_])(?<!\bno[-_])(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|promo(?:tion)?s?|comments?|disqus|repl(?:y|ies)|respond|"
+    r"related|recommended|teasers?|trending|complementary|contentinfo|dialog)(?![a-z])|(?<!\S)(?:side-?bar|widgets?|modal|popup|footer|nav|menu)(?!\S)"
+)
+# A form that holds one of these is a wrapper of the page.
+PAGE_PARTS = frozenset("nav main article h1".split())
 FEATURES = ("content", "furniture", "words", "links", "words_before", "links_before", "words_after", "links_after")
 
 _MARK = re.compile(r"<(?:(!--)|(/?)([a-zA-Z][^\s/>]*)|[!?])")
@@ -78,6 +86,9 @@ EXAMPLES = (
     """<div><a href=/>Start</a></div><div><a href=/k>Contact</a></div><p>+The council met on Tuesday to discuss the new bridge across the river and its cost to the town.</p>
     <p>+Members could not agree on who should pay for the work, and put the vote off until next month.</p><form><p>Enter your address to get our letter with all the news every week.</p></form>
     <div class="cookie-notice">We use cookies to give you the best experience on our site, as described in our policy.</div>""",
+    """<div class="has-sidebar menu-left"><article><h1>+Ferry back in service</h1><p>+The ferry runs again after two weeks in the dock.</p><div class=comments><article><p>About time, my way to work took an hour longer without it.</p></article></div></article>
+    <div class=sidebar><article><p>The ten best islands for a short trip with the whole family this summer.</p></article></div></div>""",
+    """<form id=page><nav><a href=/>Home</a></nav><h1>+Opening hours of the town library from the first of May until the end of August</h1><p>+The library opens at nine on all days but Sunday, and closes at six in the evening.</p></form>""",
     """<main><h1>+Notes</h1><p>+Short.</p><ul><li>+First point</li><li>+Second point</li></ul><p>+<a href=/s>Source</a></p></main><div>Imprint</div><div><a href=/p>Privacy</a></div>""",
     """<article><p>+Only this.</p></article>""",
     """<article><p>+<a href=/t>Further reading</a></p></article>""",
@@ -128,16 +139,20 @@ def blocks_of(page: str) -> list[Block]:
     """Text blocks of a page in order, with character references decoded and white space made single."""
     found: list[Block] = []
     pieces: list[tuple[str, bool]] = []
-    opened: list[tuple[str, bool, bool]] = []  # block elements: tag, in content, in furniture
+    opened: list[tuple[str, bool, bool, bool, int]] = []  # block elements: tag, in content, in furniture, in an aside, number of the form around
+    forms: list[int] = []  # of each block
+    n_forms, wrappers = 0, {0}
     tags: Counter[str] = Counter()  # of those
     linked, at = False, 0
+    outside = False, False, False, 0
 
     def close_block() -> None:
         text = " ".join("".join(t for t, _ in pieces).split())
         if text:
             total = len(text.split())
             in_links = len("".join(t if link else " " for t, link in pieces).split())
-            content, furniture = opened[-1][1:] if opened else (False, False)
+            content, furniture, _, form = opened[-1][1:] if opened else outside
+            forms.append(form)
             found.append(Block(text, min(1.0, in_links / total), content, furniture))
         pieces.clear()
 
@@ -161,15 +176,24 @@ def blocks_of(page: str) -> list[Block]:
             elif tag not in VOID:
                 if tag in ("p", "li", "dt", "dd", "tr", "td", "th", "option") and opened and opened[-1][0] == tag:
                     tags[opened.pop()[0]] -= 1
-                content, furniture = opened[-1][1:] if opened else (False, False)
+                content, furniture, aside, form = opened[-1][1:] if opened else outside
                 names = " ".join("".join(n) for n in _NAMES.findall(attributes))
-                content |= tag in CONTENT
-                furniture |= tag in FURNITURE or (tag == "header" and not content) or bool(_HIDDEN.search(attributes))
-                furniture |= tag not in ("html", "body", *CONTENT) and bool(FURNITURE_NAMES.search(names))
-                opened.append((tag, content, furniture))
+                named, hidden = tag not in ("html", "body", *CONTENT), bool(_HIDDEN.search(attributes))
+                if tag in PAGE_PARTS:
+                    wrappers.add(form)
+                if tag in CONTENT:
+                    content, furniture = True, aside
+                aside |= tag in ASIDES or hidden or (named and bool(ASIDE_NAMES.search(names)))
+                furniture |= aside or tag == "fieldset" or (tag == "header" and not content) or (named and bool(FURNITURE_NAMES.search(names)))
+                if tag == "form":
+                    n_forms += 1
+                    form = n_forms
+                opened.append((tag, content, furniture, aside, form))
                 tags[tag] += 1
     pieces.append((html.unescape(page[at:]), linked))
     close_block()
+    for block, form in zip(found, forms, strict=True):
+        block.furniture |= form not in wrappers
     return found
 
 
