@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from veilframe.llm.frames import free_name
 from veilframe.llm.language import UNDETERMINED, fit_language_model, predict_language
 from veilframe.llm.ngram_join import near_duplicate_groups
 from veilframe.llm.packing import pack_documents
@@ -32,9 +33,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_first_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    others = near_duplicate_groups(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near duplicates, with the smallest id there; ids may repeat or be missing."""
+    row = free_name(docs, "row")
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-rows")
+    near = near_duplicate_groups(rows, id_col=row).where(F.col(row) != F.col("component_id"))
+    near = near.select(F.explode(F.array(row, "component_id")).alias(row), "component_id").distinct()
+    near = stored(near.join(rows.select(row, "doc_id"), row), "near-duplicates")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col(row).alias("row")))
+    kept = near.groupBy("component_id").agg(first.alias("first")).select(F.col("first.row").alias(row))
+    return rows.join(near.join(kept, row, "left_anti").select(row), row, "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import keep_first_of_near_duplicates
 from veilframe.llm.html_text import EXAMPLES, extract_main_text, main_text, trained_tree
 from veilframe.llm.language import fit_language_model, predict_language
 from veilframe.llm.ngram_join import near_duplicate_groups
@@ -87,6 +88,14 @@ def test_near_duplicate_groups_are_the_exact_components(docs):
     assert len(set(group.values())) < len(group) - 8
 
 
+def test_one_row_of_each_group_stays_where_ids_repeat(spark):
+    copied, near, other, alone = (" ".join(f"{word}{i}" for i in range(60)) for word in ("a", "b", "c", "d"))
+    rows = [(7, copied), (3, copied), (7, other), (5, near), (5, near), (5, near + " more"), (None, alone), (None, alone), (None, near), (9, None), (9, "")]
+    kept = keep_first_of_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    found = [(r["doc_id"], (r["text"] or "").removesuffix(" more")) for r in kept]
+    assert sorted(found, key=str) == sorted([(3, copied), (7, other), (5, near), (None, alone), (9, ""), (9, "")], key=str)
+
+
 @needs_tokenizers
 def test_pieces_equal_the_library(docs):
     model = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
