@@ -1,13 +1,11 @@
-"""Removing passages that already occur earlier in the corpus, by relative Lempel-Ziv parsing.
+"""Removing passages that already occur earlier in the corpus, by exact lookup of word windows.
 
 The corpus is its own reference.  Documents lie in reference blocks of
 consecutive ids; each block is indexed by the fingerprints of its word
 windows, and the indexes of all blocks are merged in shards by fingerprint.
-A document is then parsed greedily: a factor starts at a window that an
-earlier text holds and grows word by word while some reference block still
-holds the window at its right edge.  Windows that straddle a factor boundary
-are looked up like all others, so nothing is lost where a factor passes from
-one source to the next.  Factors of at least a window's length are removed.
+Every window of a document that an earlier text holds is marked, and runs of
+marked windows are removed as one passage, also where they come from several
+sources.
 
 Each block sends a window once, however often its texts repeat it, and gets
 back one bit for it, so a passage that a third of all documents share is no
@@ -102,7 +100,7 @@ def drop_repeated_passages(
 
 
 def factors(copied: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Greedy parse: first and end word of each longest factor, from the sorted positions of copied windows."""
+    """First and end word of each run of copied windows, from their sorted positions."""
     if not len(copied):
         return copied, copied
     breaks = np.flatnonzero(np.diff(copied) > 1) + 1
