@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from veilframe.llm.html_text import extract_main_text
 from veilframe.llm.language import fit_language_model, predict_language
+from veilframe.llm.language_model import score_texts
+from veilframe.llm.lexical_search import search_documents
 from veilframe.llm.ngram_join import near_duplicate_groups
 from veilframe.llm.packing import pack_documents
 from veilframe.llm.personal_data import PATTERNS, find_personal_data
@@ -94,3 +96,15 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     pages = extract_main_text(read_table(spark, folder, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is for a language model of four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    scored = score_texts(read_table(spark, folder, "documents").select("doc_id", "text"), learn=~held_out)
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match the words of each benchmark item best."""
+    return search_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), k=20)
