@@ -170,7 +170,8 @@ def _faults(turns: DataFrame) -> DataFrame:
     first = seen.groupBy("conv", "digest").agg(F.min(F.struct(F.col("turn").isNotNull(), "turn")).alias("first"))
     repeated = ~F.col("turn").eqNullSafe(F.col("first.turn"))
     fault = F.when(F.col("end") == "", "blank").when(repeated, "duplicate").when(~F.col("end").isin(*".!?"), "truncated").otherwise("")
-    return rows.join(first, ["conv", "digest"]).select("conv", "turn", "digest", "role", fault.alias("fault"), "copies")
+    same = F.col("r.conv").eqNullSafe(F.col("f.conv")) & F.expr("r.digest = f.digest")
+    return rows.alias("r").join(first.alias("f"), same).select("r.conv", "turn", "r.digest", "role", fault.alias("fault"), "copies")
 
 
 def repair_conversations(
