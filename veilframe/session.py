@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,12 +62,34 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{base}/veilframe/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+# Paths of the working tables of each open ``working_tables`` block, innermost last.
+_blocks: ContextVar[tuple[list[str], ...]] = ContextVar("working_tables", default=())
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[None]:
+    """Tables that ``stored`` writes inside this block are removed at its end, except those written to be kept."""
+    paths: list[str] = []
+    token = _blocks.set((*_blocks.get(), paths))
+    try:
+        yield
+    finally:
+        _blocks.reset(token)
+        for path in paths:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def stored(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
     """``df`` written as Parquet to the shared checkpoint folder and read back.
 
     Later jobs reuse the written rows, also after losing executors, and their
-    plans start from the files.
+    plans start from the files.  With ``keep`` the table outlives the innermost
+    ``working_tables`` block.
     """
     path = work_folder(df.sparkSession, name)
+    blocks = _blocks.get()[: -1 if keep else None]
+    if blocks:
+        blocks[-1].append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
