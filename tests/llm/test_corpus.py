@@ -14,7 +14,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from corpus_pipeline import keep_first_of_near_duplicates
+from corpus_pipeline import cut_repeated_passages, keep_first_of_near_duplicates, keep_known_languages, redact_personal_data
 from veilframe.llm.html_text import EXAMPLES, extract_main_text, main_text, trained_tree
 from veilframe.llm.language import fit_language_model, predict_language
 from veilframe.llm.ngram_join import near_duplicate_groups
@@ -83,7 +83,7 @@ def test_near_duplicate_groups_are_the_exact_components(docs):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
             low, high = sorted((group[a], group[b]))
             group = {doc: low if g == high else g for doc, g in group.items()}
-    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicate_groups(docs, block_ids=16).collect()}
+    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicate_groups(docs, block_docs=16).collect()}
     assert found == {doc: (len(sets[doc]), group[doc]) for doc in sets}
     assert len(set(group.values())) < len(group) - 8
 
@@ -221,3 +221,30 @@ def test_empty_tables(spark):
     assert nearest_neighbours(spark.createDataFrame([], "vec_id long, embedding array<double>"), F.lit(True)).count() == 0
     if TOKENIZERS:
         assert pack_documents(empty, os.path.join(TOKENIZERS, "word_bpe_49k.json")).count() == 0
+
+
+def test_outliers_among_tight_clusters_get_all_neighbours(spark):
+    draw = np.random.default_rng(4)
+    centres = draw.normal(size=(60, 8))
+    vectors = [*np.repeat(centres, 8, axis=0) + draw.normal(size=(480, 8)) * 1e-4, *draw.normal(size=(20, 8))]
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(rows, F.col("vec_id") >= 480).groupBy("query_id").count().collect()
+    assert len(found) == 20 and {r["count"] for r in found} == {5}
+
+
+def test_letters_that_grow_in_lower_case_are_letters(spark):
+    rows = [("ve bir bu için", "tr"), ("the of and", "en")] * 20
+    model = fit_language_model(spark.createDataFrame(rows, "text string, lang string"))
+    assert predict_language(spark.createDataFrame([("İ",)], "text string"), model).first()["lang_pred"] != "und"
+
+
+def test_stages_keep_clean_documents_whatever_columns_there_are(spark):
+    taken = ["lang_pred", "score", "n_words", "n_removed", "spans", "base_spans", "row", "component_id"]
+    rows = [(i, f"clean words of text number {i} with a mark {i * 7}", "en") for i in range(20)] + [(20, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").withColumns({c: F.lit("mine") for c in taken})
+    for stage, kept in ((keep_known_languages, 20), (keep_first_of_near_duplicates, 21), (cut_repeated_passages, 21), (redact_personal_data, 21)):
+        found = stage(spark, docs, "")
+        assert found.columns == docs.columns and found.where("row = 'mine' and spans = 'mine'").count() == kept
+        assert stage(spark, docs.limit(0), "").count() == 0
+    ledger = quality_ledger(docs.withColumn("ledger words", F.lit(1)))
+    assert "ledger words" in ledger.columns and ledger.count() == 21

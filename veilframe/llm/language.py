@@ -30,7 +30,7 @@ SCALE = 50.0  # of a text's term frequencies, which sum to one
 
 _PLANE = [chr(c) for c in range(1 << 16)]
 _LETTER = np.array([c.isalpha() for c in _PLANE])
-_LOWER = np.array([ord(c.lower()) if c.isalpha() and len(c.lower()) == 1 else 0 for c in _PLANE], dtype=np.uint32) * _LETTER
+_LOWER = np.array([ord(c.lower()[0]) if c.isalpha() else 0 for c in _PLANE], dtype=np.uint32) * _LETTER
 
 
 @dataclass
@@ -47,7 +47,7 @@ def letters_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     rare = codes >= 1 << 16
     letters = _LOWER[np.where(rare, 0, codes)]
     if rare.any():
-        letters[rare] = [ord(chr(c).lower()) if chr(c).isalpha() else 0 for c in codes[rare]]
+        letters[rare] = [ord(chr(c).lower()[0]) if chr(c).isalpha() else 0 for c in codes[rare]]
     keep = letters != 0
     keep[1:] |= letters[:-1] != 0
     kept = np.concatenate([[0], np.cumsum(keep)])[starts]

@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from veilframe.llm.frames import free_name
 from veilframe.llm.shards import ENTRY_SCHEMA, Shards
-from veilframe.llm.substring_dedup import LAST_BLOCK
 from veilframe.llm.words import column, slices, words_of
 from veilframe.operators.components import connected_components
 from veilframe.session import stored
@@ -55,7 +54,7 @@ def _shingles(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(texts_at), np.concatenate(found)
 
 
-def shingle_sets(docs: DataFrame, n: int, percent: int, id_col: str, text_col: str, block_ids: int) -> DataFrame:
+def shingle_sets(docs: DataFrame, n: int, percent: int, id_col: str, text_col: str, block_docs: int) -> DataFrame:
     """SET_SCHEMA rows: set size and signature of every document; the rest only where a near duplicate is possible.
 
     ``prefix`` holds the document's rarest shingles that others have too, in
@@ -63,9 +62,8 @@ def shingle_sets(docs: DataFrame, n: int, percent: int, id_col: str, text_col: s
     shingles that others have too.
     """
     shards = Shards.of(docs.sparkSession)
-    blocks = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).withColumn(
-        "block", F.coalesce(F.expr(f"doc div {block_ids}"), F.lit(LAST_BLOCK))
-    )
+    count = max(1, -(-docs.count() // block_docs))
+    blocks = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).withColumn("block", F.pmod(F.xxhash64("doc", "text"), F.lit(count)))
 
     def index(rows: pa.Table) -> pa.Table:
         _, grams = _shingles(column(rows, "text"), n)
@@ -153,7 +151,7 @@ def _with_own(tokens: DataFrame, fragments: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(
-    docs: DataFrame, n: int = 5, percent: int = 75, id_col: str = "doc_id", text_col: str = "text", block_ids: int = 1024
+    docs: DataFrame, n: int = 5, percent: int = 75, id_col: str = "doc_id", text_col: str = "text", block_docs: int = 1024
 ) -> DataFrame:
     """``(id, n_shingles, component_id)`` for every document.
 
@@ -163,9 +161,10 @@ def near_duplicate_groups(
     fewer than ``n`` words has its whole word sequence as its one shingle; an
     empty or null text has none and is linked with nothing.  Rows that repeat
     an id keep their own set size and group.  A row without an id is linked
-    with nothing, unless its text equals another one's.
+    with nothing, unless its text equals another one's.  Documents are handled in
+    blocks of about ``block_docs``, drawn by a hash.
     """
-    sets = stored(shingle_sets(docs, n, percent, id_col, text_col, block_ids), "shingle-sets")
+    sets = stored(shingle_sets(docs, n, percent, id_col, text_col, block_docs), "shingle-sets")
     active = sets.where("prefix is not null and doc is not null")
     classes = active.groupBy("signature", "n_shingles").agg(F.min("doc").alias("first"))
     firsts = active.join(classes.select(F.col("first").alias("doc")).distinct(), "doc", "left_semi").dropDuplicates(["doc", "signature"])

@@ -82,7 +82,7 @@ def quality_ledger(docs: DataFrame, text_col: str = "text") -> DataFrame:
     ``#*$%&|<>``.  A null or empty text has no words and lines; it fails the
     rule on few words alone.  Names that are taken get underscores appended.
     """
-    words, lines, text = "ledger words", "ledger lines", F.coalesce(F.col(text_col), F.lit(""))
+    words, lines, text = free_name(docs, "ledger words"), free_name(docs, "ledger lines"), F.coalesce(F.col(text_col), F.lit(""))
     measured = docs.withColumn(words, F.regexp_extract_all(text, F.lit(WORD), F.lit(0))).withColumn(
         lines, F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     )

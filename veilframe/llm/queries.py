@@ -64,7 +64,10 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds personal data, with the number of spans of each fixed pattern."""
     found = find_personal_data(read_table(spark, folder, "documents").select("doc_id", "text"))
-    listed = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"].cast("string"), x["end"].cast("string"))), ",")
+    order = F.array(*map(F.lit, PATTERNS))
+    place = lambda x: F.coalesce(F.nullif(F.array_position(order, x["kind"]), F.lit(0)), F.lit(len(PATTERNS) + 1))
+    by_kind = lambda spans: F.array_sort(F.transform(spans, lambda x: F.struct(place(x).alias("place"), x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end"))))
+    listed = lambda spans: F.array_join(F.transform(by_kind(spans), lambda x: F.concat_ws(":", x["kind"], x["start"].cast("string"), x["end"].cast("string"))), ",")
     kinds = F.transform("base_spans", lambda x: x["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in PATTERNS]
     return found.select("doc_id", *counts, F.sha2(listed("base_spans"), 256).alias("base_sha256"), listed("spans").alias("spans"))

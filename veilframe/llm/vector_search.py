@@ -127,6 +127,17 @@ def _hits(found: Iterator[tuple[int, np.ndarray, np.ndarray]], query_ids: np.nda
     return pa.table({"query": pa.array(query, pa.int64()), "vec": pa.array(ids[at], pa.int64()), "score": pa.array(score), "leaf": pa.array(leaf[at], pa.int32())})
 
 
+def _nearest_leaves(leaves: Iterator[int], held: dict[int, int], enough: int, rows: int) -> list[int]:
+    """The first ``enough`` leaves, and further ones until they hold ``rows`` rows."""
+    visited, total = [], 0
+    for leaf in leaves:
+        if len(visited) >= enough and total >= rows:
+            break
+        visited.append(leaf)
+        total += held.get(leaf, 0)
+    return visited
+
+
 def _best(hits: DataFrame, k: int) -> DataFrame:
     order = Window.partitionBy("query").orderBy(F.desc("score"), "vec")
     return hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
@@ -183,14 +194,17 @@ def nearest_neighbours(
             leaf = shared.value.assign(_units(_matrix(batch.column("vector")))) if batch.num_rows else np.zeros(0, dtype=np.int32)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaf)], [*batch.schema.names, "leaf"])
 
+    indexed = rows.select("id", "vector").mapInArrow(index, "id long, vector array<double>, leaf int")
+    sizes = indexed.groupBy("leaf").count().toArrow()  # one row for each leaf
+    held = spark.sparkContext.broadcast(dict(zip(sizes.column("leaf").to_pylist(), sizes.column("count").to_pylist(), strict=True)))
+
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             units = _units(_matrix(batch.column("vector"))) if batch.num_rows else []
-            visits = [[leaf for leaf, _ in zip(shared.value.visits(u), range(enough), strict=False)] for u in units]
+            visits = [_nearest_leaves(shared.value.visits(u), held.value, enough, k + 1) for u in units]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(visits, pa.list_(pa.int32()))], [*batch.schema.names, "leaves"])
 
-    indexed = rows.select("id", "vector").mapInArrow(index, "id long, vector array<double>, leaf int")
-    parts = indexed.groupBy("leaf").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))  # one row for each leaf
+    parts = spark.createDataFrame(sizes).select("leaf", F.ceil(F.col("count") / PART_ROWS).cast("int").alias("parts"))
     asked = rows.where("asks").select("id", "vector").distinct()
     once = asked.groupBy("vector").agg(F.min("id").alias("query"))
     visits = once.select("query", "vector").mapInArrow(route, "query long, vector array<double>, leaves array<int>").select("query", "vector", F.explode("leaves").alias("leaf"))
