@@ -43,8 +43,12 @@ def test_merge_applies_each_change_once(spark, folder, scratch):
     last = changes.orderBy(F.desc("ingested_at"), "change_id").limit(1)
     late = last.withColumn("change_id", F.lit(10**12)).withColumn("changed_at", F.expr("changed_at + interval 900 days"))
     late = late.withColumn("op", F.lit("D")).checkpoint()
+    before = {f.path for f in published.state(spark, target).folders}
     assert jobs.upsert_masked_job(spark, folder, target, changes.unionByName(late)) == 1
+    fresh = {f.part.split("-")[1] for f in published.state(spark, target).folders if f.path not in before}
+    assert len(fresh) == 1  # one changed user, one bucket
     user = late.first().user_id
+    assert jobs.current_masked(spark, target).where(F.col("id") == user).isEmpty()
     assert [r.op for r in published.read_published(spark, target).where(F.col("id") == user).collect()] == ["D"]
     assert jobs.upsert_masked_job(spark, folder, target, changes.unionByName(late)) == 0
 

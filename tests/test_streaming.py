@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 
 from veilframe.operators.changes import CHANGE_COLUMNS, current_users, dedupe_changes
+from veilframe.plans import streams
 from veilframe.sources.tables import read_table
 from veilframe.streaming import changes as S
 
@@ -86,3 +87,14 @@ def test_empty_feed(spark, feed_parts, scratch):
     assert S.run_band_counts_hourly(spark, src, os.path.join(scratch, "t"), os.path.join(scratch, "c2")).count() == 0
     current = S.run_current_users(spark, users, src, os.path.join(scratch, "u"), os.path.join(scratch, "c3"))
     assert current.count() == users.count()
+
+
+def test_compacted_log_holds_the_last_change_of_each_user(spark, sf0001):
+    changes = spark.read.parquet(os.path.join(sf0001, "user_changes.parquet"))
+    last = {}
+    for r in changes.select("user_id", "changed_at", "change_id", "op").collect():
+        last[r.user_id] = max(last.get(r.user_id, r[1:]), r[1:])
+    compacted = streams.masked_change_log_compaction(spark, sf0001)
+    assert {r.user_id: (r.changed_at, r.change_id, r.op) for r in compacted.collect()} == last
+    assert compacted.count() == len(last) and compacted.where("op = 'D' and coalesce(full_name, email, country) is not null").isEmpty()
+    assert sorted(map(repr, S.last_changes(compacted).collect())) == sorted(map(repr, compacted.select(*S.MASKED_LOG_COLUMNS).collect()))

@@ -1,10 +1,11 @@
 """Workbooks built in the test are read back cell by cell."""
 
 import io
+import re
 import zipfile
 from datetime import datetime
 
-from veilframe.sources.workbooks import read_workbooks, unreadable_workbooks, workbook_records
+from veilframe.sources.workbooks import read_first_sheet, read_workbooks, unreadable_workbooks, workbook_records
 
 WB = """<?xml version="1.0" encoding="UTF-8"?>
 <workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -34,14 +35,20 @@ SHEET2 = """<?xml version="1.0" encoding="UTF-8"?>
 <row r="1"><c r="A1" t="inlineStr"><is><t>note</t></is></c></row></sheetData></worksheet>"""
 
 
-def _xlsx() -> bytes:
+PARTS = {
+    "xl/workbook.xml": WB,
+    "xl/_rels/workbook.xml.rels": RELS,
+    "xl/sharedStrings.xml": SST,
+    "xl/worksheets/sheet1.xml": SHEET1,
+    "xl/worksheets/sheet2.xml": SHEET2,
+}
+
+
+def _xlsx(changed: dict[str, str] | None = None) -> bytes:
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as z:
-        z.writestr("xl/workbook.xml", WB)
-        z.writestr("xl/_rels/workbook.xml.rels", RELS)
-        z.writestr("xl/sharedStrings.xml", SST)
-        z.writestr("xl/worksheets/sheet1.xml", SHEET1)
-        z.writestr("xl/worksheets/sheet2.xml", SHEET2)
+        for name, text in (PARTS | (changed or {})).items():
+            z.writestr(name, text)
     return buf.getvalue()
 
 
@@ -61,3 +68,12 @@ def test_first_sheet_rows(spark):
         ("w/good.xlsx", 5, 18, None, None, "1234.5"),
     ]
     assert [r.path for r in unreadable_workbooks(cells).collect()] == ["w/cut.xlsx"]
+
+
+def test_references_are_optional_and_phonetic_notes_no_text():
+    # A made-up workbook without row and cell references.
+    sheet = re.sub(r' r="[A-Z]?[0-9]+"', "", SHEET1)
+    strings = SST.replace("<si><r><t>Jörg", "<si><rPh sb='0' eb='1'><t>YORUGU</t></rPh><r><t>Jörg")
+    rows = read_first_sheet(_xlsx({"xl/worksheets/sheet1.xml": sheet, "xl/sharedStrings.xml": strings}))
+    assert [number for number, _ in rows] == [2, 3, 4]
+    assert rows[0][1] == {"id": ("17", True), "full_name": ("Jörg Bäcker", False), "email": ("j@example.test", False), "salary": ("85000", True)}

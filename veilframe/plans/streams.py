@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from veilframe.plans.context import masking_context
 from veilframe.session import work_folder
+from veilframe.sources import published
 from veilframe.sources.tables import read_table, table_path
 from veilframe.streaming import changes as S
 
@@ -39,6 +40,16 @@ def stream_mask_changes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def masked_change_log_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """The streamed masked change log, compacted in place to the last change of each user."""
+    ctx = masking_context(spark, folder, "user_changes")
+    out = work_folder(spark, "masked_log")
+    S.run_masked_log(spark, feed_source(folder), f"{out}/table", f"{out}/checkpoint", ctx.rules, ctx.vocab)
+    published.compact(spark, f"{out}/table", S.last_changes)
+    log = published.read_published(spark, f"{out}/table")
+    return log.select("user_id", *(c for c in log.columns if c != "user_id"))
+
+
 def stream_band_counts_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly I/U change counts per salary band, maintained by a stream."""
     out = work_folder(spark, "stream_bands")

@@ -178,3 +178,27 @@ def unreadable_reason() -> Column:
     return F.when(F.col("encoding").isNull(), F.lit("undecodable bytes")).otherwise(
         F.lit("not a JSON array of objects")
     )
+
+
+_SPACE = re.compile(r"[ \t\n\r]*")
+
+
+def without_objects(content: bytes, positions: set[int]) -> bytes:
+    """A readable file without the objects at some positions (from 1); all other bytes stay as they are."""
+    encoding, text = decoded_text(content)
+    scan = json.JSONDecoder(parse_int=Number, parse_float=Number).scan_once
+    at = _SPACE.match(text, text.index("[") + 1).end()
+    begin, spans = at, []
+    while text[at] != "]":
+        _, end = scan(text, at)
+        following = _SPACE.match(text, end).end()
+        if text[following] == ",":
+            following = _SPACE.match(text, following + 1).end()
+        spans.append((at, end, following))
+        at = following
+    left = [span for i, span in enumerate(spans, 1) if i not in positions]
+    # Each object goes with the comma and space after it; the last one left loses its own.
+    kept = [text[a:following] for a, _, following in left[:-1]] + [text[a:end] for a, end, _ in left[-1:]]
+    tail = text[spans[-1][1]:] if left else text[at:]
+    codec = "cp1252" if encoding == "windows-1252" else "utf-8"
+    return (UTF8_BOM if encoding == "utf-8-bom" else b"") + (text[:begin] + "".join(kept) + tail).encode(codec)

@@ -33,6 +33,10 @@ CHANGES_SCHEMA = (
     "street_address string, iban string, country string, changed_at timestamp_ntz, ingested_at timestamp_ntz"
 )
 
+MASKED_LOG_COLUMNS = [
+    "change_id", "user_id", "op", "full_name", "email", "salary_status", "street_address", "iban", "country", "changed_at",
+]
+
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -71,14 +75,29 @@ def run_mask_changes(
 ) -> DataFrame:
     """Mask each distinct change into an append-only change log; returns the log's rows."""
     stream = dedupe_stream(read_feed(spark, source, max_files_per_trigger))
-    masked = mask_frame(stream, rules, vocab, key="user_id").select(
-        "change_id", "user_id", "op", "full_name", "email", "salary_status", "street_address", "iban", "country",
-        "changed_at",
-    )
+    masked = mask_frame(stream, rules, vocab, key="user_id").select(*MASKED_LOG_COLUMNS)
     _run(masked.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", sink))
     return spark.read.schema(masked.schema).parquet(sink)
 
 
+def run_masked_log(
+    spark: SparkSession, source: str, target: str, checkpoint: str, rules: list[Rule], vocab: FakeVocabulary,
+    max_files_per_trigger=None,
+) -> None:
+    """Append each distinct change, masked, to the published table ``target``, which can be compacted meanwhile."""
+    stream = dedupe_stream(read_feed(spark, source, max_files_per_trigger))
+    masked = mask_frame(stream, rules, vocab, key="user_id").select(*MASKED_LOG_COLUMNS)
+    published.create_if_absent(spark.createDataFrame([], masked.schema), target)
+    _run(masked.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_append_batches(target, "changes")))
+
+
+def last_changes(log: DataFrame) -> DataFrame:
+    """The masked log's row of each user's last change, by time and then by id; deletes included."""
+    order = ["changed_at", "change_id", *(c for c in MASKED_LOG_COLUMNS if c not in ("changed_at", "change_id", "user_id"))]
+    last = log.groupBy("user_id").agg(F.max(F.struct(*order)).alias("last"))
+    return last.select("user_id", "last.*").select(*MASKED_LOG_COLUMNS)
+
+
 def _append_batches(target: str, prefix: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         if not published.exists(batch.sparkSession, target):
