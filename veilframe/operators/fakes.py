@@ -98,6 +98,12 @@ def fake_iban(spec: FakeSpec, key: Column) -> Column:
     return fake_iban_from_hash(keyed_hash(spec.seed, "iban", key))
 
 
+def fake_phone(spec: FakeSpec, key: Column) -> Column:
+    """US phone number +1555 and seven digits from h('phone')."""
+    digits = F.pmod(keyed_hash(spec.seed, "phone", key), F.lit(10_000_000)).cast("string")
+    return F.concat(F.lit("+1555"), F.lpad(digits, 7, "0"))
+
+
 def pseudo_id(seed: str, key: Column) -> Column:
     """Pseudonymous join key h('pid') of the key, 0 <= value < 2**60."""
     return keyed_hash(seed, "pid", key)

@@ -21,6 +21,7 @@ from veilframe.operators.fakes import (
     fake_address,
     fake_iban,
     fake_name,
+    fake_phone,
     name_picks,
 )
 from veilframe.operators.rules import Rule, check_rules
@@ -51,6 +52,8 @@ def rule_expression(rule: Rule, key: Column, locale_col: Column | None = None) -
         return _null_if(src, fake_address(rule.spec, key, locale_col))
     if rule.method == "fake_iban":
         return _null_if(src, fake_iban(rule.spec, key))
+    if rule.method == "fake_phone":
+        return _null_if(src, fake_phone(rule.spec, key))
     raise ValueError(f"unknown method {rule.method!r}")
 
 
@@ -64,27 +67,26 @@ def mask_frame(
     """Mask ``df`` by ``rules`` keyed by column ``key``.
 
     In-place rules (target == source) replace their column.  A rule writing
-    a new column puts it where its source was and drops the source, or, with
-    ``keep_source``, keeps the source and appends the new column last.
+    a new column puts it where its source was and drops the source (unless it
+    is masked in place as well), or, with ``keep_source``, keeps the source
+    and appends the new column last.
     """
     check_rules(rules, df.columns)
     key_col = F.col(key)
     picks = [p for r in rules for p in _picks_for(r)]
     with_words = with_picks(df, vocab, picks, key_col)
-    by_target = {r.target: r for r in rules}
-    moved = {r.source: r for r in rules if r.target != r.source}
+    in_place = {r.source: r for r in rules if r.target == r.source}
+    moved = [r for r in rules if r.target != r.source]
     out: list[Column] = []
     for c in df.columns:
-        if c in by_target and by_target[c].source == c:
-            out.append(rule_expression(by_target[c], key_col).alias(c))
-        elif c in moved and not keep_source:
-            r = moved[c]
-            out.append(rule_expression(r, key_col).alias(r.target))
-        else:
+        new = [r for r in moved if r.source == c and not keep_source]
+        if c in in_place:
+            out.append(rule_expression(in_place[c], key_col).alias(c))
+        elif not new:
             out.append(F.col(c))
+        out += [rule_expression(r, key_col).alias(r.target) for r in new]
     if keep_source:
-        for r in moved.values():
-            out.append(rule_expression(r, key_col).alias(r.target))
+        out += [rule_expression(r, key_col).alias(r.target) for r in moved]
     return with_words.select(*out)
 
 

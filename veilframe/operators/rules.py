@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from veilframe.operators.fakes import FakeSpec
 from veilframe.operators.vocab import DEFAULT_LOCALE
 
-# Methods a rule may name; case and spaces matter.
+# Methods a stored rule may name; case and spaces matter.
 KNOWN_METHODS = ("fake_name", "fake_email", "salary_bucket", "fake_address", "fake_iban")
+# Methods that mappings and mended rules may name besides.
+MASKING_METHODS = (*KNOWN_METHODS, "fake_phone")
 
 USER_COLUMNS = ("full_name", "email", "salary", "street_address", "iban", "country")
 RECORD_COLUMNS = ("id", "full_name", "email", "salary")
@@ -165,12 +167,14 @@ def check_rules(rules: list[Rule], columns) -> None:
     problems = []
     targets = {}
     for r in rules:
-        if r.method not in KNOWN_METHODS:
+        if r.method not in MASKING_METHODS:
             problems.append(f"rule {r.rule_id}: unknown method {r.method!r}")
         if r.source not in columns:
             problems.append(f"rule {r.rule_id}: source {r.source!r} is not a column")
         if r.target in targets:
             problems.append(f"rule {r.rule_id}: target {r.target!r} repeats rule {targets[r.target]}")
+        if r.target != r.source and r.target in columns:
+            problems.append(f"rule {r.rule_id}: target {r.target!r} is another column")
         targets.setdefault(r.target, r.rule_id)
     if problems:
         raise RuleError("; ".join(problems))

@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from veilframe.operators.mapping import mask_frame
+from veilframe.operators.rules import RECORD_COLUMNS, Rule
 from veilframe.operators.serial import with_serial
+from veilframe.operators.vocab import FakeVocabulary
+from veilframe.plans.context import masking_context
+from veilframe.session import checkpoint_folder, stored, work_folder
+from veilframe.sources import exports, published
 from veilframe.sources.json_files import decode_files, file_outcomes, file_records, unreadable_reason
 from veilframe.sources.tables import is_missing_path, read_table
+from veilframe.sources.workbooks import read_workbooks, workbook_records
+from veilframe.sources.workbooks import unreadable_workbooks as unreadable
 
 # Width limits of the keyed target table, in characters (code points).
 WIDTH_LIMITS = {"full_name": 255, "email": 255, "salary": 50}
@@ -66,8 +77,6 @@ def check_record_constraints(spark: SparkSession, folder: str) -> DataFrame:
     The records are read twice (repeated ids, then every rule), so they are
     checkpointed once instead of decoding the files twice.
     """
-    from veilframe.session import checkpoint_folder
-
     checkpoint_folder(spark)
     return record_violations(ingest_user_files(spark, folder).checkpoint())
 
@@ -94,9 +103,12 @@ def file_ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 MANIFEST_SCHEMA = "path string, run string"
-MASKED_FILE_SCHEMA = (
-    "path string, position int, id bigint, full_name string, email string, salary string, salary_status string"
-)
+SHIPPED_COLUMNS = (*RECORD_COLUMNS, "salary_status")
+
+
+def _masked_columns(rules: list[Rule]) -> list[str]:
+    """Columns of masked records: those of the input, then the new targets."""
+    return [*RECORD_COLUMNS, *(r.target for r in rules if r.target != r.source)]
 
 
 def _manifest(spark: SparkSession, out: str) -> DataFrame | None:
@@ -110,7 +122,13 @@ def _manifest(spark: SparkSession, out: str) -> DataFrame | None:
 
 
 def mask_files_job(spark: SparkSession, folder: str, out: str) -> dict[str, DataFrame]:
-    """Mask every landed file into one masked JSON array per readable file under ``out``.
+    """Mask the table of landed JSON files by its rules; see ``mask_json_files``."""
+    ctx = masking_context(spark, folder, "user_files")
+    return mask_json_files(landed_files(spark, folder), ctx.rules, ctx.vocab, out)
+
+
+def mask_json_files(files: DataFrame, rules: list[Rule], vocab: FakeVocabulary, out: str) -> dict[str, DataFrame]:
+    """Mask every file into one masked JSON array per readable file under ``out``.
 
     Each run writes into its own folders: ``out/masked/run=<id>`` (the masked
     records with their position in the input file), ``out/files/run=<id>``
@@ -122,20 +140,12 @@ def mask_files_job(spark: SparkSession, folder: str, out: str) -> dict[str, Data
     commit is ignored and its files are processed again.  Returns the masked
     records, the rejects and the quarantine of all committed runs.
     """
-    import uuid
-
-    from veilframe.operators.mapping import mask_frame
-    from veilframe.plans.context import masking_context
-    from veilframe.session import stored
-    from veilframe.sources import exports
-
-    ctx = masking_context(spark, folder, "user_files")
-    files = landed_files(spark, folder)
+    spark, columns = files.sparkSession, _masked_columns(rules)
     done = _manifest(spark, out)
     if done is not None:
         files = files.join(done.select("path"), on="path", how="left_anti")
         if files.select("path").isEmpty():
-            return committed_mask_files(spark, out)
+            return committed_mask_files(spark, out, columns)
     run = uuid.uuid4().hex[:12]
     decoded = stored(decode_files(files), "decoded_files")
     outcomes = file_outcomes(decoded)
@@ -146,22 +156,25 @@ def mask_files_job(spark: SparkSession, folder: str, out: str) -> dict[str, Data
     records.where(F.col("id").isNull()).select("path", "position", F.lit("no integer id").alias("reason")).write.parquet(
         f"{out}/quarantine/run={run}"
     )
-    masked = mask_frame(records.where(F.col("id").isNotNull()), ctx.rules, ctx.vocab, keep_source=True)
-    columns = ["id", "full_name", "email", "salary", "salary_status"]
+    masked = mask_frame(records.where(F.col("id").isNotNull()), rules, vocab, keep_source=True)
     masked.select("path", "position", *columns, "keys").write.parquet(f"{out}/masked/run={run}")
-    written = spark.read.schema(f"{MASKED_FILE_SCHEMA}, keys array<string>").parquet(f"{out}/masked/run={run}")
+    written = spark.read.schema(f"{_masked_schema(columns)}, keys array<string>").parquet(f"{out}/masked/run={run}")
     # A readable file without any usable record still gets its (empty) array.
     readable = outcomes.where("readable").select("path")
     exports.write_json_arrays(
         written.unionByName(readable, allowMissingColumns=True).withColumnRenamed("path", "source"),
         "source", "position", columns, f"{out}/files/run={run}",
-        key_order=F.concat("keys", F.array(F.lit("salary_status"))),
+        key_order=F.concat("keys", F.array(*map(F.lit, columns[len(RECORD_COLUMNS):])).cast("array<string>")),
     )
     outcomes.select("path", F.lit(run).alias("run")).write.mode("append").json(f"{out}/_manifest")
-    return committed_mask_files(spark, out)
+    return committed_mask_files(spark, out, columns)
+
+
+def _masked_schema(columns: Sequence[str]) -> str:
+    return ", ".join(["path string", "position int", "id bigint", *(f"`{c}` string" for c in columns[1:])])
 
 
-def committed_mask_files(spark: SparkSession, out: str) -> dict[str, DataFrame]:
+def committed_mask_files(spark: SparkSession, out: str, columns: Sequence[str] = SHIPPED_COLUMNS) -> dict[str, DataFrame]:
     """Masked records, rejects and quarantine of the committed runs under ``out``."""
     runs = _manifest(spark, out).select("run").distinct()
 
@@ -170,7 +183,7 @@ def committed_mask_files(spark: SparkSession, out: str) -> dict[str, DataFrame]:
         return rows.join(runs, "run", "left_semi").drop("run")
 
     return {
-        "masked": committed("masked", MASKED_FILE_SCHEMA),
+        "masked": committed("masked", _masked_schema(columns)),
         "rejects": committed("rejects", "path string, reason string"),
         "quarantine": committed("quarantine", "path string, position int, reason string"),
     }
@@ -178,8 +191,6 @@ def committed_mask_files(spark: SparkSession, out: str) -> dict[str, DataFrame]:
 
 def mask_files(spark: SparkSession, folder: str) -> DataFrame:
     """Masked records of every landed JSON file with their position in it; each file is also written as a masked array."""
-    from veilframe.session import work_folder
-
     out = work_folder(spark, "masked_files")
     mask_files_job(spark, folder, out)
     again = mask_files_job(spark, folder, out)  # a restart finds every file committed and adds nothing
@@ -188,52 +199,40 @@ def mask_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Typed rows of every readable workbook's first sheet."""
-    from veilframe.sources.workbooks import read_workbooks, workbook_records
-
     return workbook_records(read_workbooks(read_table(spark, folder, "workbook_files")))
 
 
 def unreadable_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Landed workbooks that could not be read, with the reason."""
-    from veilframe.sources.workbooks import read_workbooks
-    from veilframe.sources.workbooks import unreadable_workbooks as unreadable
-
     return unreadable(read_workbooks(read_table(spark, folder, "workbook_files")))
 
 
 def mask_workbooks_job(spark: SparkSession, folder: str, out: str) -> dict[str, DataFrame]:
-    """Mask workbook rows into the published table ``out/masked``.
+    """Mask the table of landed workbooks by its rules; see ``mask_workbook_files``."""
+    ctx = masking_context(spark, folder, "workbook_files")
+    return mask_workbook_files(read_table(spark, folder, "workbook_files"), ctx.rules, ctx.vocab, out)
+
+
+def mask_workbook_files(workbooks: DataFrame, rules: list[Rule], vocab: FakeVocabulary, out: str) -> dict[str, DataFrame]:
+    """Mask the rows of every workbook's first sheet into the published table ``out/masked``.
 
     Unreadable workbooks go to ``out/rejects`` with the reason and rows
-    without an id to ``out/quarantine``; the workbooks are decoded once and
-    the decoded cells checkpointed, so the three outputs read the same rows.
+    without an id to ``out/quarantine``.  The workbooks are decoded once; the
+    three tables come from the same stored cells, and a later run replaces them.
     """
-    from veilframe.operators.mapping import mask_frame
-    from veilframe.plans.context import masking_context
-    from veilframe.session import checkpoint_folder
-    from veilframe.sources import published
-    from veilframe.sources.workbooks import read_workbooks, unreadable_workbooks, workbook_records
-
-    ctx = masking_context(spark, folder, "workbook_files")
-    checkpoint_folder(spark)
-    cells = read_workbooks(read_table(spark, folder, "workbook_files")).checkpoint()
-    unreadable_workbooks(cells).write.mode("overwrite").parquet(f"{out}/rejects")
+    cells = stored(read_workbooks(workbooks), "workbook_cells")
     rows = workbook_records(cells)
-    rows.where(F.col("id").isNull()).select("path", "row_number", F.lit("blank id").alias("reason")).write.mode(
-        "overwrite"
-    ).parquet(f"{out}/quarantine")
-    masked = mask_frame(rows.where(F.col("id").isNotNull()), ctx.rules, ctx.vocab, keep_source=True)
-    published.publish(masked.select("path", "row_number", "id", "full_name", "email", "salary", "salary_status"),
-                      f"{out}/masked")
-    return {
-        "masked": published.read_published(spark, f"{out}/masked"),
-        "rejects": spark.read.parquet(f"{out}/rejects"),
-        "quarantine": spark.read.parquet(f"{out}/quarantine"),
+    masked = mask_frame(rows.where(F.col("id").isNotNull()), rules, vocab, keep_source=True)
+    tables = {
+        "masked": masked.select("path", "row_number", *_masked_columns(rules)),
+        "rejects": unreadable(cells),
+        "quarantine": rows.where(F.col("id").isNull()).select("path", "row_number", F.lit("blank id").alias("reason")),
     }
+    for name, table in tables.items():
+        published.publish(table, f"{out}/{name}")
+    return {name: published.read_published(workbooks.sparkSession, f"{out}/{name}") for name in tables}
 
 
 def mask_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Workbook user rows masked by the workbook rules; rejects and quarantine are written beside them."""
-    from veilframe.session import work_folder
-
     return mask_workbooks_job(spark, folder, work_folder(spark, "masked_workbooks"))["masked"]

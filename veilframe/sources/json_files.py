@@ -77,12 +77,17 @@ def _not_json(constant: str):
     raise ValueError(f"{constant} is not JSON")
 
 
-def parsed_objects(text: str) -> list[dict] | None:
-    """The objects of a JSON array text, or None when the text is anything else."""
+def parsed_json(text: str):
+    """The value of a JSON text with its numbers as written, or None when the text is no JSON."""
     try:
-        found = json.loads(text, parse_int=Number, parse_float=Number, parse_constant=_not_json)
+        return json.loads(text, parse_int=Number, parse_float=Number, parse_constant=_not_json)
     except (ValueError, RecursionError):
         return None
+
+
+def parsed_objects(text: str) -> list[dict] | None:
+    """The objects of a JSON array text, or None when the text is anything else."""
+    found = parsed_json(text)
     if isinstance(found, list) and all(isinstance(x, dict) for x in found):
         return found
     return None
@@ -100,13 +105,14 @@ def integer_id(value) -> int | None:
     return number if number in BIGINT_RANGE else None
 
 
-def _json_text(value) -> str:
+def json_text(value) -> str:
+    """JSON text of a parsed value, without white space and with only those escapes that JSON needs."""
     if isinstance(value, Number):
         return str(value)
     if isinstance(value, dict):
-        return "{" + ",".join(f"{_json_text(k)}:{_json_text(v)}" for k, v in value.items()) + "}"
+        return "{" + ",".join(f"{json_text(k)}:{json_text(v)}" for k, v in value.items()) + "}"
     if isinstance(value, list):
-        return "[" + ",".join(map(_json_text, value)) + "]"
+        return "[" + ",".join(map(json_text, value)) + "]"
     return json.dumps(value, ensure_ascii=False)
 
 
@@ -117,7 +123,7 @@ def text_value(value) -> str | None:
     """
     if value is None:
         return None
-    text = str(value) if isinstance(value, str) else _json_text(value)
+    text = str(value) if isinstance(value, str) else json_text(value)
     return re.sub("[\ud800-\udfff]", "\ufffd", text)
 
 
