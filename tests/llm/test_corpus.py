@@ -155,6 +155,16 @@ def test_personal_data_beside_other_numbers(spark):
     assert {r["text"]: r["clean"] for r in found.withColumn("clean", redacted(F.col("text"), F.col("spans"))).collect()} == texts
 
 
+@pytest.mark.parametrize("wrapper", ["post share-enabled", "entry tags-politics", "hentry comments-open", "text"])
+def test_names_that_tell_about_a_text_keep_it(wrapper):
+    # Made-up page.
+    line = "A strong storm reached the coast last night and closed several roads to all traffic."
+    text = ["Storm", line, "Trains stopped.", line]
+    parts = f"<div><a href=/x>{line}</a></div><div class=related-posts><p>{line}</p></div><footer>{line}</footer>"
+    page = f"<nav><a href=/>Home</a></nav><div class='{wrapper}'><h1>{text[0]}</h1>{''.join(f'<p>{t}</p>' for t in text[1:])}</div>{parts}"
+    assert main_text(page, trained_tree()).split("\n") == text
+
+
 def test_main_text_of_pages(spark):
     tree = trained_tree()
     for page in EXAMPLES:

@@ -3,7 +3,7 @@
 A page is cut into blocks at the tags that start a new line.  Each block is
 described by its own word count and link density, by those of the blocks
 before and after it, and by whether it stands in an article or in a part that
-its tags or their names call page furniture.  A decision tree, grown on the
+its tags or their names call, or hint to be, page furniture.  A decision tree, grown on the
 labelled pages in ``EXAMPLES``, tells main text from the rest.
 """
 
@@ -30,43 +30,32 @@ SILENT = frozenset("script style title textarea noscript template svg math ifram
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CONTENT = frozenset("article main".split())
 FURNITURE = frozenset("nav aside footer form dialog menu fieldset head".split())
-# Words in class, id or role that mark furniture; has-sidebar and the like tell what else the page has.
-FURNITURE_NAMES = re.compile(
-    r"(?i)(?<![a-z])(?<!\bhas[-_])(?<!\bwith[-_])(?<!\bno[-_])(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|promo(?:tion)?s?|banner|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|newsletter|subscribe|signup|login|"
-    r"comments?|disqus|repl(?:y|ies)|respond|sidebar|side-?bar|widgets?|related|recommended|teasers?|trending|menu|nav|navbar|navigation|breadcrumbs?|share|sharing|social|footer|masthead|toolbar|search|"
-    r"pagination|pager|complementary|contentinfo|dialog|disclaimer|tags)(?![a-z])"
-)
 # Furniture whose articles are not the page's own; an article or main element in other furniture is.
 ASIDES = FURNITURE - {"form", "fieldset"}
-ASIDE_NAMES = re.compile(
-    r"(?i)(?<![a-z])(?<!\bhas[-_])(?<!\bwith[-_])(?<!\bno[-_])(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|promo(?:tion)?s?|comments?|disqus|repl(?:y|ies)|respond|"
-    r"related|recommended|teasers?|trending|complementary|contentinfo|dialog)(?![a-z])|(?<!\S)(?:side-?bar|widgets?|modal|popup|footer|nav|menu)(?!\S)"
+# Words in class, id or role that speak for furniture.
+ASIDE_WORDS = (
+    "ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|promo(?:tion)?s?|comments?|disqus|repl(?:y|ies)|respond|"
+    "related|recommended|teasers?|trending|complementary|contentinfo|dialog"
+)
+FURNITURE_WORDS = (
+    f"{ASIDE_WORDS}|banner|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|newsletter|subscribe|signup|login|"
+    "side-?bar|widgets?|menu|nav|navbar|navigation|breadcrumbs?|share|sharing|social|footer|masthead|toolbar|search|"
+    "pagination|pager|disclaimer|tags"
 )
+# share-bar names a part of the page; share-enabled and tags-politics tell something about the text.
+PARTS = "areas?|articles|banner|bars?|block|body|box|buttons?|col(?:umn)?|container|content|footer|form|group|header|icons?|inner|items?|links?|list|menu|messages?|nav|notice|panel|popup|posts?|row|section|slot|stories|text|thread|title|tools|unit|widget|wrap(?:per)?"
+# has-sidebar and the like tell what else the page has.
+_START = r"(?i)(?<![a-z])(?<!\bhas[-_])(?<!\bwith[-_])(?<!\bno[-_])"
+_END = rf"(?![a-z])(?![-_](?!(?:{ASIDE_WORDS}|{FURNITURE_WORDS}|{PARTS}|\d+)(?![a-z])))"
+HINTS = re.compile(rf"{_START}(?:{FURNITURE_WORDS})(?![a-z])")
+FURNITURE_NAMES = re.compile(rf"{_START}(?:{FURNITURE_WORDS}){_END}")
+ASIDE_NAMES = re.compile(rf"{_START}(?:{ASIDE_WORDS}){_END}|(?<!\S)(?:side-?bar|widgets?|modal|popup|footer|nav|menu)(?!\S)")
 # A form that holds one of these is a wrapper of the page.
 PAGE_PARTS = frozenset("nav main article h1".split())
 FEATURES = ("content", "furniture", "words", "links", "words_before", "links_before", "words_after", "links_after")
 
 _MARK = re.compile(r"<(?:(!--)|(/?)([a-zA-Z][^\s/>]*)|[!?])")
 _STOP = re.compile(r""">|=\s*["']""")
-_NAMES = re.compile(
-    r"(?i)(?<![a-z])(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|promo(?:tion)?s?|banner|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|newsletter|subscribe|signup|login|"
-    r"comments?|disqus|repl(?:y|ies)|respond|sidebar|side-?bar|widgets?|related|recommended|teasers?|trending|menu|nav|navbar|navigation|breadcrumbs?|share|sharing|social|footer|masthead|toolbar|search|"
-    r"pagination|pager|complementary|contentinfo|dialog|disclaimer|tags)(?![a-z])"
-)
-FEATURES = ("content", "furniture", "words", "links", "words_before", "links_before", "words_after", "links_after")
-
-# Every alternative ends at the page's end at the latest, so that broken markup is read once.
-_MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))?)*+)(?:>|\Z)|<[!?][^>]*+(?:>|\Z)""", re.S
-)
-_NAMES = re.compile(
-    r"(?i)(?<![a-z])(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|promo(?:tion)?s?|banner|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|newsletter|subscribe|signup|login|"
-    r"comments?|disqus|repl(?:y|ies)|respond|sidebar|side-?bar|widgets?|related|recommended|teasers?|trending|menu|nav|navbar|navigation|breadcrumbs?|share|sharing|social|footer|masthead|toolbar|search|"
-    r"pagination|pager|complementary|contentinfo|dialog|disclaimer|tags)(?![a-z])"
-)
-FEATURES = ("content", "furniture", "words", "links", "words_before", "links_before", "words_after", "links_after")
-
-_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?][^>]*>""", re.S)
 _SILENT_END = {tag: re.compile(f"</{tag}(?=[\\s/>])", re.I) for tag in SILENT}
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none""", re.I)
@@ -95,6 +84,13 @@ EXAMPLES = (
     """<article><h1>+Apples</h1></article>""",
     """<p>+A plain page without any other parts still has a text that somebody wrote for others to read.</p>""",
     """<div><a href=/1>Home</a></div><div>Sign in</div>""",
+    """<div><a href=/>Start</a></div><div class="post share-enabled"><h1>+The weekly market moves from Saturday to Friday as of next month</h1>
+    <p>+The town has moved the market because the square is needed for the repair of the old well.</p><p>+Stalls open early.</p>
+    <p>+Those who sell there were told last week, and most of them said that the new day suits them.</p></div>
+    <div><a href=/5>Five markets in the region that are worth a visit on a long weekend with friends</a></div>""",
+    """<div class="entry tags-politics"><h2>+A new school for the north of the town is to open in autumn</h2><p>+The school will have room for three hundred children and a hall that clubs may use.</p>
+    <p>+No one objected.</p><p>+Work on the building begins in March and is to take about a year and a half.</p><div><a href=/6>Why the old school on the hill had to close its doors after ninety years</a></div></div>""",
+    """<div><a href=/>Start</a></div><h1>+Fog</h1><p>+Fog lay over the whole valley until noon, and no boat left the harbour before one.</p>""",
     """<div>Page not found</div><div>Back</div><div>Terms of use</div>""",
 )
 
@@ -104,7 +100,7 @@ class Block:
     text: str
     links: float  # share of the words that are link text
     content: bool
-    furniture: bool
+    furniture: float  # 1: by tag or name, 0.5: a name hints at it
 
     @property
     def words(self) -> int:
@@ -139,12 +135,12 @@ def blocks_of(page: str) -> list[Block]:
     """Text blocks of a page in order, with character references decoded and white space made single."""
     found: list[Block] = []
     pieces: list[tuple[str, bool]] = []
-    opened: list[tuple[str, bool, bool, bool, int]] = []  # block elements: tag, in content, in furniture, in an aside, number of the form around
+    opened: list[tuple[str, bool, float, bool, int]] = []  # block elements: tag, in content, in furniture, in an aside, number of the form around
     forms: list[int] = []  # of each block
     n_forms, wrappers = 0, {0}
     tags: Counter[str] = Counter()  # of those
     linked, at = False, 0
-    outside = False, False, False, 0
+    outside = False, 0.0, False, 0
 
     def close_block() -> None:
         text = " ".join("".join(t for t, _ in pieces).split())
@@ -182,9 +178,12 @@ def blocks_of(page: str) -> list[Block]:
                 if tag in PAGE_PARTS:
                     wrappers.add(form)
                 if tag in CONTENT:
-                    content, furniture = True, aside
+                    content, furniture = True, 0.0
                 aside |= tag in ASIDES or hidden or (named and bool(ASIDE_NAMES.search(names)))
-                furniture |= aside or tag == "fieldset" or (tag == "header" and not content) or (named and bool(FURNITURE_NAMES.search(names)))
+                if aside or tag == "fieldset" or (tag == "header" and not content) or (named and FURNITURE_NAMES.search(names)):
+                    furniture = 1.0
+                elif named and HINTS.search(names):
+                    furniture = max(furniture, 0.5)
                 if tag == "form":
                     n_forms += 1
                     form = n_forms
@@ -193,7 +192,7 @@ def blocks_of(page: str) -> list[Block]:
     pieces.append((html.unescape(page[at:]), linked))
     close_block()
     for block, form in zip(found, forms, strict=True):
-        block.furniture |= form not in wrappers
+        block.furniture = max(block.furniture, float(form not in wrappers))
     return found
 
 
