@@ -7,6 +7,7 @@ import pytest
 
 from veilframe.operators.changes import CHANGE_COLUMNS, current_users, dedupe_changes
 from veilframe.plans import streams
+from veilframe.sources import published
 from veilframe.sources.tables import read_table
 from veilframe.streaming import changes as S
 
@@ -65,6 +66,20 @@ def test_band_counts_restart(spark, feed_parts, scratch):
     )
 
 
+def test_outdated_values_are_removed(spark, feed_parts, scratch, monkeypatch):
+    folder, parts = feed_parts
+    users = read_table(spark, folder, "users_raw")
+    monkeypatch.setattr(S, "COMPACT_AFTER", 2)
+    out = _grow_and_run(scratch, parts, lambda src: S.run_current_users(spark, users, src, f"{scratch}/users", f"{scratch}/c1", 1))
+    S.run_band_counts_hourly(spark, f"{scratch}/src", f"{scratch}/bands", f"{scratch}/c2", 1)
+    full = spark.createDataFrame(pd.concat(parts, ignore_index=True), schema=S.CHANGES_SCHEMA)
+    assert _rows(out) == _rows(current_users(users, full))
+    for table in ("users", "bands"):
+        folders = [f for f in published.state(spark, f"{scratch}/{table}").folders if f.path]
+        assert [f.batch is None for f in folders] == [True, False]
+    assert spark.conf.get(S.STATE_STORE, None) is None
+
+
 def test_masked_change_log_restarts(spark, feed_parts, scratch):
     from veilframe.plans.context import masking_context
     from veilframe.plans.jobs import masked_change_log
