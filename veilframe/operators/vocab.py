@@ -27,8 +27,7 @@ DEFAULT_LOCALE = "de_DE"
 
 # Word lists up to this many words in total are held as plan literals.
 MAX_INLINE_WORDS = 200_000
-# Number of (locale, kind) lists the vocabulary may hold at most.
-MAX_LISTS = 10_000
+KINDS = ("first_name", "last_name", "title", "degree", "street", "city", "region")
 
 
 @dataclass(frozen=True)
@@ -75,14 +74,9 @@ class FakeVocabulary:
                 k: [v[p] for p in sorted(v)] for k, v in lists.items()
             }
         else:
-            sizes = (
-                self.vocab.groupBy("locale", "kind")
-                .agg(F.count_distinct("pos").alias("n"))
-                .limit(MAX_LISTS + 1)
-                .collect()
-            )
-            if len(sizes) > MAX_LISTS:
-                raise ValueError("fake vocabulary has too many word lists")
+            # Only the lists that fakes draw from, however many others there are.
+            used = F.col("kind").isin(*KINDS)
+            sizes = self.vocab.where(used).groupBy("locale", "kind").agg(F.count_distinct("pos").alias("n")).collect()
             self.sizes = {(r["locale"], r["kind"]): int(r["n"]) for r in sizes}
             self._words = {}
 
