@@ -59,3 +59,11 @@ def test_fake_of_the_smallest_user_id(spark, sf0001):
     fakes = {r.id: r.email for r in mask_emails(spark, sf0001).collect()}
     first = users(spark, sf0001).where("email is not null").orderBy("id").first()
     assert known[_compared(first.email).strip()] == fakes[first.id]
+
+
+def test_words_of_the_texts_are_not_shuffled(spark):
+    texts = spark.createDataFrame([(1, "Ann met Bo Lee")], "n long, text string")
+    known = spark.createDataFrame([("bo lee", "X")], "value string, replacement string")
+    plan = replace_mentions(texts, "n", known)._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    assert moved and not any("hashpartitioning(unit#" in line for line in moved)

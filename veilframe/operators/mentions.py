@@ -2,10 +2,10 @@
 
 Texts and values are cut into the same units: words, runs of white space and
 single other characters.  A mention is a run of whole units, so it never
-starts or ends within a word.  The first unit of a value decides where in a
-text it can start; only runs that begin and measure like a known value are
-looked up.  Both lookups are joins, so the known values may be as many as the
-texts, and Spark splits the rows of words that every text holds.
+starts or ends within a word.  A small table tells, by a hash of its first unit,
+how long a value can be and how it goes on; only runs that begin and measure
+like a known value are looked up.  The table's size is bounded, and the lookup
+is a join, so the known values may be as many as the texts.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from veilframe.functions.text import SPACE_CLASS, nfc
 from veilframe.session import stored
 
 _WORD = "[\\p{L}\\p{Nd}]"
+BEGINNINGS = 1 << 18  # most rows of the table of beginnings, which goes to every executor
 _UNITS = f"({_WORD}[\\p{{L}}\\p{{Nd}}\\p{{M}}]*|{SPACE_CLASS}+|(?s:.)\\p{{M}}*)"
 
 
@@ -64,25 +65,30 @@ def replace_mentions(texts: DataFrame, key: str, known: DataFrame) -> DataFrame:
     ``value``, as ``known_values`` gives it and without repeats, and
     ``replacement``.  From the left, the earliest mention counts, the longest
     if several start there; the search goes on behind it.  A null text stays
-    null.  The divided texts are a working table (see ``session.stored``).
+    null.  Texts and known values become working tables (see ``session.stored``).
     """
-    split = texts.select(F.col(key).alias("key"), text_units(F.col("text")).alias("units"), text_units(compared_text(F.col("text"))).alias("compared"))
-    split = stored(split, "divided-texts")
-
-    measured = known.select(text_units(F.col("value")).alias("u")).select(F.col("u")[0].alias("unit"), F.size("u").alias("length"))
-    heads = measured.groupBy("unit").agg(F.collect_set("length").alias("lengths"))
-    starts = split.select("key", F.posexplode("compared").alias("start", "unit")).where("unit != ' '").join(heads, "unit")
-    starts = starts.groupBy("key").agg(F.collect_list(F.struct("start", "lengths")).alias("starts"))
-
-    runs = split.select("key", "compared").join(starts, "key").select("key", "compared", F.explode("starts").alias("s"))
-    runs = runs.select("key", "compared", "s.start", F.explode("s.lengths").alias("length"))
+    texts = stored(texts.select(F.col(key).alias("key"), "text"), "texts")
+    known = stored(known.select("value", "replacement"), "known-values")
+
+    beginning = lambda unit: F.pmod(F.xxhash64(unit), F.lit(BEGINNINGS)).alias("beginning")
+    first, second = F.get("u", F.lit(0)), F.get("u", F.lit(1))
+    # Few different units can follow a word, but any word can follow another character.
+    shape = F.struct(F.size("u").alias("length"), F.when(_is_word(first), second).alias("second"))
+    measured = known.select(text_units(F.col("value")).alias("u")).select(beginning(first), shape.alias("shape"))
+    shapes = measured.groupBy("beginning").agg(F.collect_set("shape").alias("shapes"))
+
+    runs = texts.select("key", text_units(compared_text(F.col("text"))).alias("compared"))
+    runs = runs.select("key", "compared", F.posexplode("compared").alias("start", "unit")).where("unit != ' '")
+    runs = runs.withColumn("beginning", beginning(F.col("unit"))).join(F.broadcast(shapes), "beginning")
+    runs = runs.select("key", "compared", "start", F.explode("shapes").alias("s")).select("key", "compared", "start", "s.length", "s.second")
     unit = lambda at: F.get("compared", at)
     end = F.col("start") + F.col("length")
     # Words are whole; other characters must not touch a word on the outside.
     cut = (_is_word(unit(F.col("start") - 1)) & ~_is_word(unit(F.col("start")))) | (_is_word(unit(end)) & ~_is_word(unit(end - 1)))
-    runs = runs.where((end <= F.size("compared")) & ~cut)
+    goes_on = F.col("second").isNull() | (F.col("second") == unit(F.col("start") + 1))
+    runs = runs.where((end <= F.size("compared")) & goes_on & ~cut)
     value = F.array_join(F.slice("compared", F.col("start") + 1, F.col("length")), "")
     hits = runs.select("key", "start", "length", value.alias("value")).join(known, "value")
     hits = hits.groupBy("key").agg(F.collect_list(F.struct("start", "length", "replacement")).alias("hits"))
-    done = split.select("key", "units").join(hits, "key", "left").select("key", _replaced()("units", "hits").alias("r"))
+    done = texts.join(hits, "key", "left").select("key", _replaced()(text_units(F.col("text")), "hits").alias("r"))
     return done.select(F.col("key").alias(key), "r.text", "r.mentions")
