@@ -83,3 +83,18 @@ def test_environments_have_ids_and_dates_of_their_own(spark, sf0001):
         names[env] = {old[r.id]: r.full_name for r in own if r.dataset == "users_raw" and r.full_name}
     same = sum(names["dev"][i] == names["test"][i] for i in names["dev"])
     assert same < len(names["dev"]) / 20
+
+
+def test_environments_are_masked_after_their_rows_are_in_order(spark, sf0001, scratch, monkeypatch):
+    plans, publish = [], deliveries.published.publish
+
+    def noted(df, target):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return publish(df, target)
+
+    monkeypatch.setattr(deliveries.published, "publish", noted)
+    deliveries.release_environments_job(spark, sf0001, {"dev": f"{scratch}/dev"})
+    # The plan lists what is done last first: below each repartitioning nothing is hashed any more.
+    first, *below = plans[0].split("RepartitionByExpression")
+    assert "sha2(" in first and len(below) == 2
+    assert "sha2(" not in below[-1]

@@ -96,30 +96,27 @@ def _moved_day(time: str, seed: str, key: Column) -> Column:
 def release_environments_job(spark: SparkSession, folder: str, targets: dict[str, str]) -> None:
     """Publish a masked copy of user table and change feed for each environment (name: target path).
 
-    Each copy has fakes, user ids and moved dates of its own, and its rows lie
-    in the order of those ids, so that not even their position links two copies.
+    Each copy has fakes, user ids and moved dates of its own, and the rows of
+    each dataset lie in the order of those ids, so that not even their position
+    links two copies.  Rows are put in order before they are masked: finding
+    the ranges of ids reads them twice, which would mask them twice.
     """
     users_ctx, changes_ctx = masking_context(spark, folder), masking_context(spark, folder, "user_changes")
-    users = read_table(spark, folder, "users_raw")
+    users = read_table(spark, folder, "users_raw").withColumns({"seq": F.lit(0).cast("bigint"), "op": F.lit(None).cast("string")})
+    changes = read_table(spark, folder, "user_changes").where("user_id is not null")
     with working_tables(spark):
-        changes = stored(numbered_changes(read_table(spark, folder, "user_changes").where("user_id is not null")), "numbered-changes")
-        ids = stored(users.select("id").union(changes.select("user_id")).distinct(), "user-ids")
+        changes = stored(numbered_changes(changes).withColumnRenamed("user_id", "id"), "numbered-changes")
+        ids = stored(users.select("id").union(changes.select("id")).distinct(), "user-ids")
         for name, target in targets.items():
             seed = f"{users_ctx.seed}-{name}"
-            own = lambda ctx: [replace(rule, seed=seed) for rule in ctx.rules]
             new_ids = with_serial(ids.withColumn("order", keyed_hash(seed, "key", F.col("id"))), ["order", "id"], "new_id").drop("order")
-            tables = {
-                "users_raw": mask_frame(users.withColumns({
-                    "seq": F.lit(0).cast("bigint"), "op": F.lit(None).cast("string"), "day": _moved_day("created_at", seed, F.col("id")),
-                }), own(users_ctx), users_ctx.vocab),
-                "user_changes": mask_frame(changes.withColumnRenamed("user_id", "id").withColumn(
-                    "day", _moved_day("changed_at", seed, F.col("id"))), own(changes_ctx), changes_ctx.vocab),
-            }
-            rows = [t.select(F.lit(d).alias("dataset"), "id", "seq", "op", *MASKED_VALUES, "day") for d, t in tables.items()]
-            copy = rows[0].union(rows[1]).join(new_ids, "id").select(
-                F.lit(name).alias("environment"), "dataset", F.col("new_id").alias("id"), "seq", "op", *MASKED_VALUES, "day"
-            )
-            published.publish(copy.repartitionByRange("id", "seq").sortWithinPartitions("id", "seq"), target)
+            copy = []
+            for dataset, rows, time, ctx in (("users_raw", users, "created_at", users_ctx), ("user_changes", changes, "changed_at", changes_ctx)):
+                ordered = rows.join(new_ids, "id").repartitionByRange("new_id", "seq").sortWithinPartitions("new_id", "seq")
+                dated = ordered.withColumn("day", _moved_day(time, seed, F.col("id")))
+                masked = mask_frame(dated, [replace(rule, seed=seed) for rule in ctx.rules], ctx.vocab)
+                copy.append(masked.select(F.lit(name).alias("environment"), F.lit(dataset).alias("dataset"), F.col("new_id").alias("id"), "seq", "op", *MASKED_VALUES, "day"))
+            published.publish(copy[0].union(copy[1]), target)
 
 
 def release_masked_environments(spark: SparkSession, folder: str) -> DataFrame:
