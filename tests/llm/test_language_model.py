@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from veilframe.llm.language_model import CLASSES, Trainer, _chances, features_of, score_texts, tokens_of
+from veilframe.llm.language_model import CLASSES, Trainer, _chances, features_of, fit_class_weights, score_texts, tokens_of
 
 
 def texts(count=200):
@@ -48,6 +48,15 @@ def test_class_chances_add_up_and_follow_the_context():
     assert chances[np.arange(2, 700), classes[2:700]].min() > 0.9
 
 
+def test_every_text_changes_the_weights(spark):
+    texts = [f"w{i} x{i}" for i in range(40)]
+    weights = fit_class_weights(spark.createDataFrame([(t,) for t in texts], "text string"))
+    for text in texts:
+        tokens, first = tokens_of(pa.array([text]))
+        after = features_of(tokens, first)[1:, 1]  # the features of the word before
+        assert weights[after].any(axis=1).all()
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     assert {(r["n_tokens"], r["n_known"], r["train_tokens"]) for r in score_texts(docs, F.lit(False)).collect()} == {(3, 0, 0), (1, 0, 0)}

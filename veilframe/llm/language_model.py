@@ -14,8 +14,8 @@ text is a word and a class of its own.
 Counts of all words are kept by 64-bit fingerprint and divided into shards;
 blocks of documents exchange them with the shards, so the vocabulary may grow
 with the corpus without passing through one machine.  The class weights are
-trained in rounds: tasks improve them on the texts they hold, in small batches,
-and the changes are averaged feature by feature.
+trained in rounds that share out all texts: tasks improve them on the texts they
+hold, in small batches, and the changes are averaged feature by feature.
 """
 
 from __future__ import annotations
@@ -93,13 +93,21 @@ class Trainer:
             rows, target = features[a : a + CHUNK], classes[a : a + CHUNK]
             error = _chances(self.weights, rows)
             error[np.arange(len(target)), target] -= 1
-            flat = rows.ravel()
-            order = np.argsort(flat, kind="stable")
-            used, begin, times = np.unique(flat[order], return_index=True, return_counts=True)
-            gradient = np.add.reduceat(error[order // FEATURES], begin, axis=0)
-            self.squares[used] += gradient * gradient
-            self.weights[used] -= STEP * gradient / np.sqrt(self.squares[used])
-            self.uses[used] += times
+            flat = rows[:, 1:].astype(np.uint16).ravel()  # BUCKETS fit, and short integers sort fastest
+            order = np.argsort(flat, kind="stable") // (FEATURES - 1)
+            times = np.bincount(flat, minlength=len(self.weights))
+            used = np.flatnonzero(times)
+            begin = np.cumsum(times[used]) - times[used]
+            # Summed class by class: each class's errors then lie side by side.
+            sums = np.add.reduceat(np.take(np.ascontiguousarray(error.T), order, axis=1), begin, axis=1)
+            # Row 0 stands before every token.
+            used, times[0] = np.append(0, used), len(target)
+            gradient = np.empty((len(used), CLASSES), dtype=np.float32)
+            gradient[0], gradient[1:] = error.sum(axis=0), sums.T
+            squares = self.squares[used] + gradient * gradient
+            self.squares[used] = squares
+            self.weights[used] -= STEP * gradient / np.sqrt(squares)
+            self.uses += times
 
     def changes(self) -> pa.RecordBatch:
         parts = range(0, len(self.weights), WEIGHT_ROWS)
@@ -119,8 +127,8 @@ def _mean_change(rows: pa.Table) -> pa.Table:
     return pa.table({"part": rows.column("part").slice(0, 1), "change": pa.array([mean.tobytes()], pa.binary()), "uses": pa.array([b""], pa.binary())})
 
 
-def fit_class_weights(docs: DataFrame, text_col: str = "text", rounds: int = 3, share: int = 16) -> np.ndarray:
-    """Weights by feature and class.  Each round learns from another 1/``share`` of the texts, drawn by their hash."""
+def fit_class_weights(docs: DataFrame, text_col: str = "text", rounds: int = 3) -> np.ndarray:
+    """Weights by feature and class, learned from every text: each round takes another part of them, told apart by their hash."""
     weights = np.zeros((BUCKETS, CLASSES), dtype=np.float32)
     for turn in range(rounds):
         sent = docs.sparkSession.sparkContext.broadcast(weights)
@@ -134,11 +142,11 @@ def fit_class_weights(docs: DataFrame, text_col: str = "text", rounds: int = 3,
             if trainer.uses.any():
                 yield trainer.changes()
 
-        drawn = docs.where(F.pmod(F.xxhash64(text_col, F.lit(1)), F.lit(share)) == turn).select(text_col)
-        changes = drawn.mapInArrow(train, CHANGE_SCHEMA).groupBy("part").applyInArrow(_mean_change, CHANGE_SCHEMA).toArrow()
+        part = docs.where(F.pmod(F.xxhash64(text_col, F.lit(1)), F.lit(rounds)) == turn).select(text_col)
+        changes = part.mapInArrow(train, CHANGE_SCHEMA).groupBy("part").applyInArrow(_mean_change, CHANGE_SCHEMA).toArrow()
         weights = weights.copy()
-        for part, change in zip(changes.column("part").to_pylist(), changes.column("change").to_pylist(), strict=True):
-            weights[part * WEIGHT_ROWS : (part + 1) * WEIGHT_ROWS] += np.frombuffer(change, dtype=np.float32).reshape(-1, CLASSES)
+        for rows, change in zip(changes.column("part").to_pylist(), changes.column("change").to_pylist(), strict=True):
+            weights[rows * WEIGHT_ROWS : (rows + 1) * WEIGHT_ROWS] += np.frombuffer(change, dtype=np.float32).reshape(-1, CLASSES)
     return weights
 
 
