@@ -6,9 +6,13 @@ import os
 import random
 import re
 import string
+import subprocess
+import sys
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -17,13 +21,13 @@ from tokenizers import Tokenizer
 from corpus_pipeline import cut_repeated_passages, keep_first_of_near_duplicates, keep_known_languages, redact_personal_data
 from veilframe.llm.html_text import EXAMPLES, extract_main_text, main_text, trained_tree
 from veilframe.llm.language import fit_language_model, predict_language
-from veilframe.llm.ngram_join import near_duplicate_groups
+from veilframe.llm.ngram_join import _shingles, near_duplicate_groups
 from veilframe.llm.packing import pack_documents
 from veilframe.llm.personal_data import find_personal_data, redacted
 from veilframe.llm.pieces import decode_pieces, encode_pieces
 from veilframe.llm.quality_grades import fit_grades, grade_texts
 from veilframe.llm.quality_rules import STRICT, ablation, passes, quality_ledger
-from veilframe.llm.substring_dedup import drop_repeated_passages
+from veilframe.llm.substring_dedup import _windows, drop_repeated_passages
 from veilframe.llm.vector_search import nearest_neighbours
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -119,6 +123,31 @@ def test_packed_pieces_make_up_every_document(docs):
     assert tokens == {doc: [*library.encode(text or "", add_special_tokens=False).ids, 1] for doc, text in corpus()}
 
 
+@needs_tokenizers
+def test_encoding_keeps_to_one_thread():
+    path = os.path.join(TOKENIZERS, "word_bpe_49k.json")
+    code = f"""
+import os, pyarrow as pa
+from veilframe.llm.packing import _known_words, encode_texts
+known, before = _known_words({path!r}), len(os.listdir("/proc/self/task"))
+encode_texts(pa.array([" ".join(f"word{{i}}" for i in range(5000))]), known)
+print(len(os.listdir("/proc/self/task")) - before)
+"""
+    env = {k: v for k, v in os.environ.items() if k != "TOKENIZERS_PARALLELISM"} | {"PYTHONPATH": os.pathsep.join(sys.path)}
+    assert int(subprocess.run([sys.executable, "-c", code], env=env, capture_output=True, text=True, check=True).stdout) == 0
+
+
+def test_hashing_the_texts_of_a_block_takes_little_memory():
+    texts = pa.array([" ".join(f"w{i * j % 5003}" for j in range(2000)) for i in range(1, 201)])  # made up, 2 MB
+    for hashed in (lambda: _shingles(texts, 5), lambda: _windows(texts, 20)):
+        hashed()
+        tracemalloc.start()
+        hashed()
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 10 * texts.nbytes
+
+
 def test_quality_measures_and_policies(spark):
     text = "a b c d e a b c d e\nx # y\nx # y\n\n"  # made up
     ledger = quality_ledger(spark.createDataFrame([(1, text), (2, None), (3, " ".join(string.ascii_lowercase).replace(" ", "aa "))], "id long, text string"))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from veilframe.llm.frames import free_name
 from veilframe.llm.shards import ENTRY_SCHEMA, Shards
-from veilframe.llm.words import column, slices, words_of
+from veilframe.llm.words import SMALL_SLICE_BYTES, column, slices, words_of
 from veilframe.operators.components import connected_components
 from veilframe.session import stored
 
@@ -38,7 +38,7 @@ SET_SCHEMA = "doc long, n_shingles long, signature long, head int, prefix array<
 def _shingles(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     """(text number, fingerprint) of the distinct shingles of each text, ascending by both."""
     texts_at, found = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.uint64)]
-    for base, part in slices(texts):
+    for base, part in slices(texts, SMALL_SLICE_BYTES):
         words = words_of(part, fold_case=True)
         at, grams = words.ngrams(n)
         counts = np.diff(words.first)

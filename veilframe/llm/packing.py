@@ -9,6 +9,7 @@ corpus is not full.
 
 from __future__ import annotations
 
+import os
 import string
 from collections.abc import Iterator
 from functools import lru_cache
@@ -22,13 +23,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from veilframe.llm.id_table import IdTable
-from veilframe.llm.words import FOLD, Words, column, runs, slices, string_buffers
+from veilframe.llm.words import FOLD, SMALL_SLICE_BYTES, Words, column, runs, slices, string_buffers
 from veilframe.session import stored
 
-CUT_ROWS = 500  # documents cut at a time
-PIECE_SCHEMA = "id long, start long, length long, tokens binary, doc_tokens long, sequence_id long, offset long"
-
-
 _BYTES = np.arange(256, dtype=np.uint8)
 _SPACE = np.isin(_BYTES, list(b" \t\n\r\x0b\x0c"))
 _PUNCTUATION = np.isin(_BYTES, list(string.punctuation.encode()))
@@ -37,6 +34,7 @@ _PLAIN = np.isin(_BYTES, list((string.ascii_letters + string.digits).encode()))
 
 @lru_cache(maxsize=1)
 def _known_words(path: str) -> IdTable:
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on each core; more threads only take memory
     library = Tokenizer.from_file(path)
     return IdTable(lambda words: [x.ids for x in library.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)])
 
@@ -83,7 +81,7 @@ def encoded_documents(docs: DataFrame, tokenizer_path: str, end_id: int, id_col:
         words, end = _known_words(tokenizer_path), np.array([end_id], dtype="<u4").tobytes()
         part, at = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for base, texts in slices(column(batch, text_col)):
+            for base, texts in slices(column(batch, text_col), SMALL_SLICE_BYTES):
                 tokens = [ids + end for ids in encode_texts(texts, words)]
                 ends = at + np.cumsum([len(t) // 4 for t in tokens])
                 starts = np.concatenate([[at], ends[:-1]])
@@ -114,20 +112,12 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = 2048, end
     totals = encoded.groupBy("part").agg(F.sum(F.length("tokens") / 4).cast("long").alias("total"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = totals.select("part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("base"))  # one row for each partition
-    placed = encoded.join(F.broadcast(bases), "part").select("id", (F.col("base") + F.col("at")).alias("at"), "tokens")
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(i, CUT_ROWS) for b in batches for i in range(0, b.num_rows, CUT_ROWS)):
-            rows = []
-            for doc, at, tokens in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                total = len(tokens) // 4
-                edges = [0, *range(length - at % length, total, length), total]
-                for a, b in zip(edges, edges[1:], strict=False):
-                    rows.append((doc, a, b - a, tokens[4 * a : 4 * b], total, (at + a) // length, (at + a) % length))
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x, k) for x, k in zip(zip(*rows, strict=True), kinds, strict=True)],
-                ["id", "start", "length", "tokens", "doc_tokens", "sequence_id", "offset"],
-            )
-
-    return placed.mapInArrow(cut, PIECE_SCHEMA).withColumnRenamed("id", id_col)
+    placed = encoded.join(F.broadcast(bases), "part").select("id", (F.col("base") + F.col("at")).alias("at"), "tokens", F.expr("length(tokens) div 4").alias("total"))
+    # ``s``: each sequence that the document touches; from token ``a`` up to ``b`` it lies there.
+    parts = f"transform(sequence(at div {length}, (at + total - 1) div {length}), s -> struct(s, greatest(s * {length} - at, 0L) as a, least((s + 1) * {length} - at, total) as b))"
+    pieces = F.expr(f"""
+        transform({parts}, p -> struct(
+            p.a as start, p.b - p.a as length, substring(tokens, int(4 * p.a + 1), int(4 * (p.b - p.a))) as tokens,
+            total as doc_tokens, p.s as sequence_id, (at + p.a) % {length} as offset))
+    """)
+    return placed.select("id", F.explode(pieces).alias("piece")).select("id", "piece.*").withColumnRenamed("id", id_col)

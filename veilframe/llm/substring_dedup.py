@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from veilframe.llm.frames import free_name
 from veilframe.llm.shards import ENTRY_SCHEMA, Shards
-from veilframe.llm.words import column, slices, words_of
+from veilframe.llm.words import SMALL_SLICE_BYTES, column, slices, words_of
 
 LAST_BLOCK = 1 << 62
 
@@ -36,7 +36,7 @@ def _in_order(docs: pa.Table, id_col: str, text_col: str) -> pa.Table:
 def _windows(texts: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray]:
     """First word and fingerprint of each window of a block."""
     at, found, base = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.uint64)], 0
-    for _, part in slices(texts):
+    for _, part in slices(texts, SMALL_SLICE_BYTES):
         words = words_of(part)
         p, h = words.ngrams(window)
         at.append(p + base)
@@ -111,7 +111,7 @@ def factors(copied: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
 def _without_factors(rows: pa.Table, texts: pa.Array, text_col: str, copied: np.ndarray, window: int, block: str, names: tuple[str, str]) -> pa.Table:
     starts, ends = factors(copied, window)
     kept, n_words, n_removed, base = [], [], [], 0
-    for _, part in slices(texts):
+    for _, part in slices(texts, SMALL_SLICE_BYTES):
         words = words_of(part)
         count = len(words.hashes)
         lo, hi = np.searchsorted(starts, [base, base + count])

@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 
 WORD = r"[^\x20\x09-\x0D]+"
 SLICE_BYTES = 1 << 20
+SMALL_SLICE_BYTES = 1 << 18  # where much else is in memory: hashing takes some 40 bytes for each byte of a slice
 
 _IN_WORD = np.ones(256, dtype=bool)
 _IN_WORD[[9, 10, 11, 12, 13, 32]] = False
